@@ -65,7 +65,7 @@ def mixed_date(raw: Column) -> Column:
     calendar date.
     """
     parts = F.split(raw, "-", -1)
-    p0, p1, p2 = parts.getItem(0), parts.getItem(1), parts.getItem(2)
+    p0, p1, p2 = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
     digits = p0.rlike("^[0-9]+$") & p1.rlike("^[0-9]+$") & p2.rlike("^[0-9]+$")
     ymd = F.length(p0) == 4
     y = F.when(ymd, _int(p0)).otherwise(_int(p2))

@@ -58,40 +58,40 @@ def schema_dictionary(spark: SparkSession, tables: dict[str, DataFrame]) -> Data
                       F.try_element_at(refs, F.concat_ws(".", "table_name", "column_name")).alias("references"))
 
 
+def column_hashes(name: str, df: DataFrame) -> DataFrame:
+    """Long form: one (table_name, column_name, h) row per cell, h a 64-bit
+    hash of the typed value (null for null cells)."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                               F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))).alias("h"))
+                      for c in df.columns])
+    return df.select(F.lit(name).alias("table_name"), F.inline(cells))
+
+
 def column_profile_approx(spark: SparkSession, tables: dict[str, DataFrame],
                           rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
-    """HyperLogLog++ distinct estimates (1% standard error); columns whose
-    estimate is small are recounted exactly from a set that small columns keep
-    bounded, so counts up to `exact_below` are exact."""
-    parts = []
-    for name, df in tables.items():
-        approx = _profile(name, df, lambda c: F.approx_count_distinct(c, rsd))
-        parts.append(approx)
-    out = parts[0]
+    """Row, null and approximate distinct counts of every column.
+
+    Each column is one aggregation group holding a HyperLogLog++ sketch (1%
+    standard error), merged map-side, so no task ever sees a whole column.
+    Columns whose estimate is small are recounted exactly over their few
+    distinct hashes, so counts up to `exact_below` are exact.
+    """
+    parts = [column_hashes(n, df) for n, df in tables.items()]
+    long = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    est = out.select("table_name", "column_name", "n_rows", "n_null", "n_distinct").cache()
-    small = {(r.table_name, r.column_name) for r in
-             est.where(F.col("n_distinct") <= int(exact_below * 1.5) + 10).select("table_name", "column_name").collect()}
-    exact_parts = []
-    for name, df in tables.items():
-        cols = [c for c in df.columns if (name, c) in small]
-        if not cols:
-            continue
-        a = df.agg(*[F.size(F.collect_set(F.col(f"`{c}`"))).alias(f"e{i}") for i, c in enumerate(cols)])
-        items = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"e{i}").cast("bigint").alias("exact"))
-                          for i, c in enumerate(cols)])
-        exact_parts.append(a.select(F.lit(name).alias("table_name"), F.inline(items)))
-    result = est
-    if exact_parts:
-        ex = exact_parts[0]
-        for p in exact_parts[1:]:
-            ex = ex.unionByName(p)
-        result = est.join(ex, ["table_name", "column_name"], "left")
-        result = result.select("table_name", "column_name", "n_rows", "n_null",
-                               F.coalesce("exact", "n_distinct").alias("n_distinct"))
-    return result.select("table_name", "column_name", F.col("n_rows").cast("bigint"),
-                         F.col("n_null").cast("bigint"), F.col("n_distinct").cast("bigint").alias("approx_distinct"))
+        long = long.unionByName(p)
+    est = long.groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("h").alias("nn"),
+        F.approx_count_distinct("h", rsd).alias("approx"))
+    limit = 2 * exact_below
+    small = est.where(F.col("approx") <= limit).select("table_name", "column_name")
+    exact = (long.join(F.broadcast(small), ["table_name", "column_name"], "left_semi")
+             .where(F.col("h").isNotNull()).groupBy("table_name", "column_name")
+             .agg(F.count_distinct("h").alias("exact")))
+    j = est.join(exact, ["table_name", "column_name"], "left")
+    return j.select("table_name", "column_name", F.col("n_rows").cast("bigint"),
+                    (F.col("n_rows") - F.col("nn")).cast("bigint").alias("n_null"),
+                    F.coalesce("exact", "approx").cast("bigint").alias("approx_distinct"))
 
 
 def expected_layout() -> dict[str, list[tuple[str, str]]]:

@@ -69,6 +69,20 @@ def page_keys(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", *key_columns(F.col("url")))
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread pages over the cluster when the scan gives fewer tasks than cores.
+
+    A landing file holds many large pages in few row groups; parsing them in
+    as many tasks as there are row groups would leave cores idle. Scans that
+    already yield enough splits are left as they are (no shuffle).
+    """
+    spark = pages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores, "page_id")
+
+
 def page_tables(pages: DataFrame) -> DataFrame:
     """One row per page with its keys and the rows of its first table.
 
@@ -76,12 +90,13 @@ def page_tables(pages: DataFrame) -> DataFrame:
     rows (array of row html, title and header included), header (array of
     header cell texts), has_table.
     """
+    pages = spread(pages)
     text = decode_body(F.col("body"))
     has_tag = text.rlike(r"(?i)<table\b")
     rows = F.slice(F.split(F.regexp_extract(text, TABLE, 1), ROW_SPLIT), 2, 1 << 30)
     t = pages.select("page_id", "url", "fetched_at", *key_columns(F.col("url")),
                      F.when(has_tag, rows).otherwise(F.array().cast("array<string>")).alias("rows"))
-    t = t.withColumn("header", F.when(F.size("rows") >= 2, row_cells(F.col("rows")[1]))
+    t = t.withColumn("header", F.when(F.size("rows") >= 2, row_cells(F.get(F.col("rows"), 1)))
                      .otherwise(F.array().cast("array<string>")))
     return t.withColumn("has_table", F.size("rows") >= 2)
 

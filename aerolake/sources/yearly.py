@@ -45,7 +45,7 @@ def route_variable(lines: DataFrame) -> DataFrame:
 def date_order(lines: DataFrame) -> DataFrame:
     """Per file: 'D/M' or 'M/D' and the line that proved it (null if none)."""
     _, parts = _date_parts(F.col("line"))
-    p0, p1 = parts.getItem(0), parts.getItem(1)
+    p0, p1 = F.get(parts, 0), F.get(parts, 1)
     ints = p0.rlike("^[0-9]+$") & p1.rlike("^[0-9]+$")
     a, b = p0.try_cast("int"), p1.try_cast("int")
     verdict = F.when(ints & (a > 12), F.lit(DAY_FIRST)).when(ints & (b > 12), F.lit(MONTH_FIRST))
@@ -75,7 +75,7 @@ def line_cells(lines: DataFrame, stations: DataFrame) -> DataFrame:
                                                                 "file_path", "left")
     fields = F.split(F.col("line"), ",", -1)
     field0, parts = _date_parts(F.col("line"))
-    p0, p1, p2 = parts.getItem(0), parts.getItem(1), parts.getItem(2)
+    p0, p1, p2 = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
     ints = p0.rlike("^[0-9]+$") & p1.rlike("^[0-9]+$") & p2.rlike("^[0-9]+$") & (F.size(parts) == 3)
     dm = F.col("date_order") == F.lit(DAY_FIRST)
     day = F.when(dm, p0).otherwise(p1).try_cast("int")

@@ -68,12 +68,16 @@ class PageStreamLoader:
 
 
 def run_page_stream(spark: SparkSession, landing: str, stations: DataFrame, store, root: str,
-                    availability_root: str | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Process everything that has landed, then stop (trigger availableNow).
+                    availability_root: str | None = None, max_files_per_trigger: int | None = None,
+                    glob: str | None = None) -> None:
+    """Process everything that has landed in the `landing` folder, then stop
+    (trigger availableNow). `glob` restricts the file names read.
 
     Rerunning with the same `root` resumes after the last committed batch.
     """
     reader = spark.readStream.schema(PAGE_SCHEMA)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     pages = reader.parquet(landing)
@@ -103,15 +107,13 @@ def availability_table(spark: SparkSession, availability_root: str) -> DataFrame
     return base.groupBy("variable", "id_est", "month").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def _landing(folder: str) -> str:
-    from aerolake.session import table_path
-    return table_path(folder, "hourly_pages")
+PAGES_FILE = "hourly_pages.parquet"
 
 
 def page_stream_load_from(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     root = root or run_folder(spark, "page_stream_load")
     store = observation_store(spark, f"{root}/measurements", base=TB.measurements(spark, folder))
-    run_page_stream(spark, _landing(folder), TB.stations(spark, folder), store, root)
+    run_page_stream(spark, folder, TB.stations(spark, folder), store, root, glob=PAGES_FILE)
     return added_rows(store)
 
 
@@ -124,5 +126,6 @@ def availability_stream_update_from(spark: SparkSession, folder: str, root: str
         spark.read.parquet(f"{avail}/initial").schema
     except Exception:
         availability_matrix(obs).write.mode("overwrite").parquet(f"{avail}/initial")
-    run_page_stream(spark, _landing(folder), TB.stations(spark, folder), store, root, availability_root=avail)
+    run_page_stream(spark, folder, TB.stations(spark, folder), store, root, availability_root=avail,
+                    glob=PAGES_FILE)
     return availability_table(spark, avail)
