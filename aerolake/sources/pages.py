@@ -29,7 +29,9 @@ _CP1252_C1 = bytes(_C1).decode("cp1252")
 
 TABLE = r"(?is)<table\b[^>]*>(.*?)(?:</table\s*>|$)"
 ROW_SPLIT = r"(?i)<tr\b[^>]*>"
-CELL = r"(?is)<t[dh]\b[^>]*>(.*?)(?=<t[dh]\b|</tr\s*>|$)"
+ROW_END = r"(?is)</tr\s*>.*$"
+CELL_CLOSE = r"(?i)</t[dh]\s*>"
+CELL_OPEN = r"(?i)<t[dh]\b[^>]*>"
 TAG = r"(?is)<[/!a-z][^>]*>"
 
 UNKNOWN_VARIABLE = "unknown_variable"
@@ -38,15 +40,35 @@ UNKNOWN_STATION = "unknown_station"
 
 def decode_body(body: Column) -> Column:
     """Windows-1252 text of the bytes; Latin-1 if a byte is undefined there."""
-    latin = F.decode(body, "ISO-8859-1")
+    return decode_latin(F.decode(body, "ISO-8859-1"))
+
+
+def decode_latin(latin: Column) -> Column:
+    """Windows-1252 reading of a Latin-1 decoded text (C1 bytes remapped)."""
     undefined = "[" + "".join(f"\\x{b:02x}" for b in _CP1252_UNDEFINED) + "]"
     return F.when(latin.rlike(undefined), latin).otherwise(F.translate(latin, _LATIN1_C1, _CP1252_C1))
 
 
+def raw_cells(row_html: Column) -> Column:
+    """Raw texts of the cells of one table row; element k+1 is cell k.
+
+    Three regex passes per row (cut at the row end, drop cell closers, split
+    on cell openers) instead of work per cell; cells are cleaned after they
+    are exploded, inside whole-stage code generation.
+    """
+    row = F.regexp_replace(F.regexp_replace(row_html, ROW_END, ""), CELL_CLOSE, "")
+    return F.split(row, CELL_OPEN)
+
+
+def cell_text(raw: Column) -> Column:
+    """Cell text: inner tags removed (only when a tag may be present), trimmed, empty as null."""
+    untagged = F.when(raw.contains("<"), F.regexp_replace(raw, TAG, "")).otherwise(raw)
+    return C.clean_text(untagged)
+
+
 def row_cells(row_html: Column) -> Column:
-    """Texts of the cells of one table row, tags removed, trimmed, empty as null."""
-    raw = F.regexp_extract_all(row_html, F.lit(CELL), 1)
-    return F.transform(raw, lambda x: C.clean_text(F.regexp_replace(x, TAG, "")))
+    """Cleaned texts of the cells of one row (used for the one header row per page)."""
+    return F.transform(F.slice(raw_cells(row_html), 2, 1 << 30), cell_text)
 
 
 def key_columns(url: Column) -> list[Column]:
@@ -91,11 +113,15 @@ def page_tables(pages: DataFrame) -> DataFrame:
     header cell texts), has_table.
     """
     pages = spread(pages)
-    text = decode_body(F.col("body"))
-    has_tag = text.rlike(r"(?i)<table\b")
-    rows = F.slice(F.split(F.regexp_extract(text, TABLE, 1), ROW_SPLIT), 2, 1 << 30)
-    t = pages.select("page_id", "url", "fetched_at", *key_columns(F.col("url")),
-                     F.when(has_tag, rows).otherwise(F.array().cast("array<string>")).alias("rows"))
+    keep = ["page_id", "url", "fetched_at"]
+    # Staged projections: each large text is computed once and referenced by
+    # name (a non-trivial expression used twice is not inlined by Catalyst).
+    t = pages.select(*keep, F.decode(F.col("body"), "ISO-8859-1").alias("_latin"))
+    t = t.select(*keep, decode_latin(F.col("_latin")).alias("_text"))
+    rows = F.slice(F.split(F.regexp_extract(F.col("_text"), TABLE, 1), ROW_SPLIT), 2, 1 << 30)
+    t = t.select(*keep, *key_columns(F.col("url")),
+                 F.when(F.col("_text").rlike(r"(?i)<table\b"), rows)
+                 .otherwise(F.array().cast("array<string>")).alias("rows"))
     t = t.withColumn("header", F.when(F.size("rows") >= 2, row_cells(F.get(F.col("rows"), 1)))
                      .otherwise(F.array().cast("array<string>")))
     return t.withColumn("has_table", F.size("rows") >= 2)
@@ -114,17 +140,19 @@ def page_rows(pages: DataFrame) -> DataFrame:
     """Data rows of every page's table, numbered from 1 after the header.
 
     Columns: page_id, fetched_at, variable, year, month, header, row_no,
-    cells (array of cell texts), raw_fecha, raw_hora, day_start, hour, fecha,
+    cells (raw cell texts, see `raw_cells`), raw_fecha, raw_hora, day_start, hour, fecha,
     time_outcome (bad_date / bad_hour / null).
     """
-    t = page_tables(pages).filter("has_table")
+    # No filter on has_table: pushed below the projection it would evaluate the
+    # page split twice; pages without a table have no rows to explode anyway.
+    t = page_tables(pages)
     r = t.select("page_id", "fetched_at", "variable", "year", "month", "header",
                  F.posexplode(F.slice("rows", 3, 1 << 30)).alias("pos", "row_html"))
     r = r.select("page_id", "fetched_at", "variable", "year", "month", "header",
                  (F.col("pos") + 1).cast("int").alias("row_no"),
-                 row_cells(F.col("row_html")).alias("cells"))
-    r = r.withColumn("raw_fecha", F.try_element_at("cells", F.lit(1))) \
-         .withColumn("raw_hora", F.try_element_at("cells", F.lit(2))) \
+                 raw_cells(F.col("row_html")).alias("cells"))
+    r = r.withColumn("raw_fecha", cell_text(F.try_element_at("cells", F.lit(2)))) \
+         .withColumn("raw_hora", cell_text(F.try_element_at("cells", F.lit(3)))) \
          .withColumn("day_start", TP.dmy_dashed_start(F.col("raw_fecha"))) \
          .withColumn("hour", TP.source_hour(F.col("raw_hora")))
     return r.withColumn("fecha", TP.shift_hour(F.col("day_start"), F.col("hour"))) \
@@ -146,7 +174,7 @@ def page_cells(pages: DataFrame, stations: DataFrame) -> DataFrame:
     c = c.select("page_id", "fetched_at", "variable", "year", "month", "row_no",
                  (F.col("pos") + 2).cast("int").alias("col_no"), "id_est",
                  "raw_fecha", "raw_hora",
-                 F.try_element_at("cells", F.col("pos") + 3).alias("raw_val"),
+                 cell_text(F.try_element_at("cells", F.col("pos") + 4)).alias("raw_val"),
                  "fecha", "time_outcome")
     known = bounded_station_ids(stations)
     c = c.join(known, c.id_est == known.station_id, "left")
