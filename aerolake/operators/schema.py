@@ -82,11 +82,21 @@ def column_profile_approx(spark: SparkSession, tables: dict[str, DataFrame],
         long = long.unionByName(p)
     est = long.groupBy("table_name", "column_name").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("h").alias("nn"),
-        F.approx_count_distinct("h", rsd).alias("approx"))
+        F.approx_count_distinct("h", rsd).alias("approx")).cache()
     limit = 2 * exact_below
-    small = est.where(F.col("approx") <= limit).select("table_name", "column_name")
-    exact = (long.join(F.broadcast(small), ["table_name", "column_name"], "left_semi")
-             .where(F.col("h").isNotNull()).groupBy("table_name", "column_name")
+    # One name per column at most: a bounded list, so the recount scans only
+    # the low-cardinality columns (column pruning reaches the files).
+    small = est.where(F.col("approx") <= limit).select("table_name", "column_name").collect()
+    recount = [column_hashes(n, df.select(*[r.column_name for r in small if r.table_name == n]))
+               for n, df in tables.items() if any(r.table_name == n for r in small)]
+    if not recount:
+        return est.select("table_name", "column_name", F.col("n_rows").cast("bigint"),
+                          (F.col("n_rows") - F.col("nn")).cast("bigint").alias("n_null"),
+                          F.col("approx").cast("bigint").alias("approx_distinct"))
+    exact_long = recount[0]
+    for p in recount[1:]:
+        exact_long = exact_long.unionByName(p)
+    exact = (exact_long.where(F.col("h").isNotNull()).groupBy("table_name", "column_name")
              .agg(F.count_distinct("h").alias("exact")))
     j = est.join(exact, ["table_name", "column_name"], "left")
     return j.select("table_name", "column_name", F.col("n_rows").cast("bigint"),

@@ -324,8 +324,9 @@ def previous_month_from(spark: SparkSession, folder: str) -> DataFrame:
 def refetch_revisions(cells: DataFrame) -> DataFrame:
     """How repeated fetches of a month changed each (variable, fecha, station).
 
-    Pre-aggregated per (key, page) first, so the per-key step sees one row per
-    fetch, bounded by the number of fetches of a month.
+    Pre-aggregated per (key, page) first (repeated rows collapse map-side), so
+    the per-key window and aggregate see one row per fetch: at most the number
+    of fetches of a month, never growing with the data.
     """
     c = cells.where(F.col("variable").isNotNull() & F.col("fecha").isNotNull())
     per_page = c.groupBy(*KEY, "page_id", "fetched_at").agg(
