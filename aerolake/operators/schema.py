@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aerolake.operators.forecasts import HORIZONS, horizon_column, stat_columns
 from aerolake.session import run_folder

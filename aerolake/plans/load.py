@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions import cells as C
-from aerolake.functions.registry import VARIABLES
 from aerolake.functions.timeparse import floor_hours_between
 from aerolake.operators.params import ts
 from aerolake.session import run_folder

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from aerolake.functions.timeparse import month_start
 from aerolake.operators.availability import availability_matrix, in_range
-from aerolake.plans.load import INSERTED, load_cells
+from aerolake.plans.load import load_cells
 from aerolake.session import run_folder
 from aerolake.sources import pages as PG
 from aerolake.sources import tables as TB

@@ -1,6 +1,5 @@
 """Laws of the insert-if-absent load, the stream and the repairs."""
 
-import os
 
 from pyspark.sql import functions as F
 
