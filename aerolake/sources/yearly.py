@@ -70,9 +70,10 @@ def yearly_file_list(lines: DataFrame, from_year: int = 2000, to_year: int = 202
 
 def line_cells(lines: DataFrame, stations: DataFrame) -> DataFrame:
     """Data lines as cells with outcome (before the insert decision)."""
-    orders = date_order(lines)
-    data = lines.where(F.col("line_no") > PREAMBLE_LINES).join(orders.select("file_path", "date_order"),
-                                                                "file_path", "left")
+    # One row per file: broadcast after a size check, so the lines of a very
+    # large file never meet in one task of a shuffle join.
+    orders = bounded_broadcast(date_order(lines).select("file_path", "date_order"))
+    data = lines.where(F.col("line_no") > PREAMBLE_LINES).join(orders, "file_path", "left")
     fields = F.split(F.col("line"), ",", -1)
     field0, parts = _date_parts(F.col("line"))
     p0, p1, p2 = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)

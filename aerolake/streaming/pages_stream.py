@@ -34,12 +34,14 @@ PAGE_SCHEMA = T.StructType([
 ])
 
 
-def _committed(spark: SparkSession, log: str) -> set[int]:
+def _committed(spark: SparkSession, log: str, batch_id: int) -> bool:
+    """Whether the batch log already records this batch (a filtered lookup)."""
     try:
-        return {r.batch_id for r in spark.read.schema("batch_id long").parquet(log).collect()}
+        hits = spark.read.schema("batch_id long").parquet(log).where(F.col("batch_id") == batch_id)
+        return hits.limit(1).count() > 0
     except Exception as e:
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return set()
+            return False
         raise
 
 
@@ -55,7 +57,7 @@ class PageStreamLoader:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         log = f"{self.root}/_batches"
-        if batch_id in _committed(self.spark, log):
+        if _committed(self.spark, log, batch_id):
             return
         res = load_cells(self.spark, PG.page_cells(batch, self.stations), self.store,
                          f"{self.root}/batches/{batch_id}")
