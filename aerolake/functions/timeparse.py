@@ -76,8 +76,9 @@ def mixed_date(raw: Column) -> Column:
 
 
 def month_start(ts: Column) -> Column:
-    """First instant of the month, kept as `timestamp_ntz`."""
-    return F.date_trunc("month", ts).cast("timestamp_ntz")
+    """First instant of the month as `timestamp_ntz`, independent of the
+    session time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
 
 
 def hours_label(hours: Column) -> Column:
@@ -93,5 +94,5 @@ def zero_pad(n: Column) -> Column:
 
 def floor_hours_between(start: Column, end: Column) -> Column:
     """Whole hours from start to end, rounded down (negative when end is earlier)."""
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", start, end)
     return F.floor(micros / F.lit(3_600_000_000)).cast("bigint")
