@@ -92,3 +92,16 @@ def test_labels_and_padding(spark):
     df = spark.createDataFrame([(1,), (24,), (36,), (288,), (4320,), (123,)], "h int")
     assert [r[0] for r in df.select(TP.hours_label(F.col("h"))).collect()] == ["1h", "1d", "36h", "12d", "180d", "123h"]
     assert [r[0] for r in df.select(TP.zero_pad(F.col("h"))).collect()] == ["01", "24", "36", "288", "4320", "123"]
+
+
+def test_floor_hours_between(spark):
+    df = spark.createDataFrame(
+        [(datetime(2026, 6, 1, 10), datetime(2026, 6, 1, 12, 30)),
+         (datetime(2026, 6, 1, 10), datetime(2026, 6, 1, 9, 59, 59, 500000)),
+         (datetime(2026, 6, 1, 10), datetime(2026, 6, 1, 10)),
+         (datetime(2026, 3, 29, 1), datetime(2026, 3, 29, 4))],
+        "a timestamp_ntz, b timestamp_ntz")
+    got = [r[0] for r in df.select(TP.floor_hours_between(F.col("a"), F.col("b"))).collect()]
+    assert got == [2, -1, 0, 3]
+    months = [r[0] for r in df.select(TP.month_start(F.col("b"))).collect()]
+    assert months[0] == datetime(2026, 6, 1) and months[3] == datetime(2026, 3, 1)
