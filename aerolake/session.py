@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -54,17 +54,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
     On a cluster this must be set to a shared file system (HDFS, object store).
-    Only a local-mode session without the setting gets a fresh scratch folder.
+    Only a local-mode session without the setting gets a fresh scratch folder,
+    kept as the context's checkpoint folder so later calls find it again.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    if root:
+        return root
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="aerolake-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="aerolake-ckpt-"))
+    return context.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -73,5 +74,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/aerolake/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """Write df below the shared folder and read it back.
+
+    Later steps start from the written files, so a lost executor never makes
+    them repeat the work behind df, and a table used twice is computed once.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet") if "://" not in folder else f"{folder.rstrip('/')}/{name}.parquet"

@@ -15,8 +15,6 @@ TABLES = ["stations", "forecast_types", "measurements", "hourly_pages", "yearly_
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", app="aerolake-tests", shuffle_partitions=4, driver_memory="6g")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="aerolake-test-"))
     yield s
 
 
