@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,7 +105,7 @@ def _frequent_from(words: DataFrame, table_words: int) -> int:
     return 0
 
 
-def encode(docs: DataFrame, tokenizer_json: str, table_words: int = 1_000_000) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_json: str, table_words: int = 600_000) -> DataFrame:
     """Token ids of every text: doc_id, ids (array of int), one row per input row.
 
     Equal to the tokenizer's own encoding of the whole text without special
@@ -123,11 +124,12 @@ def encode(docs: DataFrame, tokenizer_json: str, table_words: int = 1_000_000) -
 
     def put_ids(batches):
         get = table.value.get
+        squeeze = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             ids, keys = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 found = list(map(get, words_of(text)))
-                ids.append(b"".join([hole if x is None else x for x in found] if None in found else found))
+                ids.append(squeeze(b"".join([hole if x is None else x for x in found] if None in found else found)))
                 keys.append(_row_key(doc_id, text))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.binary()), pa.array(ids, pa.binary())], ["doc_id", "row_key", "packed"])
 
@@ -152,7 +154,8 @@ def encode(docs: DataFrame, tokenizer_json: str, table_words: int = 1_000_000) -
         encoded = encoded.withColumn("fills", F.lit(None).cast("array<struct<slot:int,ids:binary>>"))
 
     def unpacked(packed: pa.Array, fills: pa.Array) -> pa.Array:
-        whole = [_filled(p, f, dtype) if f else p for p, f in zip(packed.to_pylist(), fills.to_pylist(), strict=True)]
+        unsqueeze = zstandard.ZstdDecompressor().decompress
+        whole = [_filled(unsqueeze(p), f, dtype) if f else unsqueeze(p) for p, f in zip(packed.to_pylist(), fills.to_pylist(), strict=True)]
         ends = np.cumsum([0] + [len(x) // dtype.itemsize for x in whole])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(whole), dtype).astype(np.int32)))
 
