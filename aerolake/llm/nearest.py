@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 #: Rows that a part of a list has on average, and queries that visit it together.
 PART, QUERIES = 8192, 1024
 #: Columns in a block, and the slack of the test in standard deviations of the estimate.
-BLOCK, SLACK = 16, 2.1
+BLOCK, SLACK = 16, 1.5
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def scan(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
     return found[0]
 
 
-def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10, sample: int = 20_000, most_lists: int = 4096, share: float = 0.25) -> DataFrame:
+def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10, sample: int = 20_000, most_lists: int = 4096, share: float = 0.8) -> DataFrame:
     """Each query's k nearest vectors found: query_id, rank, vec_id, score (Euclidean distance).
 
     Both tables have vec_id and embedding. Unusable vectors take no part; a vector

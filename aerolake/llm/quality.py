@@ -127,8 +127,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = 2000) ->
     counts = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
     if len(counts) < 2:
         return float(counts.get(1, 0) > 0) if counts else 0.5
-    chosen = sample_per_class(known, "quality", per_label).dropDuplicates(["doc_id"])
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").limit(2 * per_label).toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    chosen = sample_per_class(known, "quality", counts, per_label)
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").limit(4 * per_label).toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     marks = np.array(rows["quality"].to_pylist(), float)
     share = counts[1] / sum(counts.values())
     if len(set(marks)) < 2:

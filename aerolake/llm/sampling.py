@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,12 +11,15 @@ def held_out(doc_id: Column | str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % 5 == 0, F.lit(True))
 
 
-def sample_per_class(labelled: DataFrame, label: str, per_class: int) -> DataFrame:
-    """Up to per_class ids of each label, the same on every run: doc_id, label.
+def sample_per_class(labelled: DataFrame, label: str, counts: dict, per_class: int) -> DataFrame:
+    """About per_class ids of each label in `counts`, the same on every run: doc_id, label.
 
-    `labelled` holds doc_id and label only, so no text is moved; each task keeps
-    its own first per_class rows before anything is shuffled.
+    `labelled` holds ids and labels, `counts` the rows that may be learned from per
+    label. A row is drawn by the hash of its id, so nothing is shuffled. The result
+    is small however many rows there are, and marked for broadcasting.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    return (labelled.where(~held_out() & F.col(label).isNotNull()).select("doc_id", label)
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_class).drop("rank"))
+    below = F.lit(0)
+    for value, count in counts.items():
+        below = F.when(F.col(label) == value, int(1_000_000 * min(1.0, per_class / count))).otherwise(below)
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < below
+    return F.broadcast(labelled.where(~held_out() & drawn).select("doc_id", label).dropDuplicates(["doc_id"]))
