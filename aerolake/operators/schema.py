@@ -20,6 +20,9 @@ REFERENCES = {("measurements", "id_est"): "stations.id",
               ("forecasts", "id_tipo_pronostico"): "forecast_types.id"}
 
 
+LONG_TEXTS = ("body", "line")
+
+
 def read_all(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {t: TB.read(spark, folder, t) for t in TABLES}
 
@@ -36,7 +39,9 @@ def _profile(name: str, df: DataFrame, distinct) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count(F.col(f"`{c}`")).alias(f"nn{i}"))
-        aggs.append(distinct(F.col(f"`{c}`")).alias(f"d{i}"))
+        # Long texts are told apart by a digest, so whole pages are not shuffled.
+        value = F.sha2(F.col(f"`{c}`").cast("binary"), 256) if c in LONG_TEXTS else F.col(f"`{c}`")
+        aggs.append(distinct(value).alias(f"d{i}"))
     a = df.agg(*aggs)
     items = F.array(*[F.struct(F.lit(i + 1).alias("ordinal"), F.lit(c).alias("column_name"),
                                F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
@@ -89,18 +94,24 @@ def column_profile_approx(spark: SparkSession, tables: dict[str, DataFrame],
     recount = [column_hashes(n, df.select(*[r.column_name for r in small if r.table_name == n]))
                for n, df in tables.items() if any(r.table_name == n for r in small)]
     if not recount:
-        return est.select("table_name", "column_name", F.col("n_rows").cast("bigint"),
-                          (F.col("n_rows") - F.col("nn")).cast("bigint").alias("n_null"),
-                          F.col("approx").cast("bigint").alias("approx_distinct"))
+        return _every_column(spark, tables, est.select("table_name", "column_name", F.col("n_rows").cast("bigint"),
+                             (F.col("n_rows") - F.col("nn")).cast("bigint").alias("n_null"),
+                             F.col("approx").cast("bigint").alias("approx_distinct")))
     exact_long = recount[0]
     for p in recount[1:]:
         exact_long = exact_long.unionByName(p)
     exact = (exact_long.where(F.col("h").isNotNull()).groupBy("table_name", "column_name")
              .agg(F.count_distinct("h").alias("exact")))
     j = est.join(exact, ["table_name", "column_name"], "left")
-    return j.select("table_name", "column_name", F.col("n_rows").cast("bigint"),
-                    (F.col("n_rows") - F.col("nn")).cast("bigint").alias("n_null"),
-                    F.coalesce("exact", "approx").cast("bigint").alias("approx_distinct"))
+    return _every_column(spark, tables, j.select("table_name", "column_name", F.col("n_rows").cast("bigint"),
+                         (F.col("n_rows") - F.col("nn")).cast("bigint").alias("n_null"),
+                         F.coalesce("exact", "approx").cast("bigint").alias("approx_distinct")))
+
+
+def _every_column(spark: SparkSession, tables: dict[str, DataFrame], profile: DataFrame) -> DataFrame:
+    """The profile with zero counts for the columns of empty tables."""
+    names = spark.createDataFrame([(n, c) for n, df in tables.items() for c in df.columns], "table_name string, column_name string")
+    return names.join(profile, ["table_name", "column_name"], "left").fillna(0, ["n_rows", "n_null", "approx_distinct"])
 
 
 def expected_layout() -> dict[str, list[tuple[str, str]]]:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from aerolake.functions import cells as C
 from aerolake.functions.timeparse import floor_hours_between
 from aerolake.operators.params import ts
-from aerolake.session import run_folder
+from aerolake.session import finished, run_folder
 from aerolake.sources import pages as PG
 from aerolake.sources import tables as TB
 from aerolake.sources.store import VersionedTable, observation_store
@@ -99,22 +99,32 @@ class LoadResult:
 
 
 def load_cells(spark: SparkSession, cells: DataFrame, store: VersionedTable, root: str,
-               quarantine: bool = True) -> LoadResult:
+               quarantine: bool = True, resume: bool = False) -> LoadResult:
     """Stage cells, decide outcomes against the store, append inserted rows,
-    quarantine rejected cells. Rerunning with the same cells appends nothing."""
-    stage = f"{root}/staged_cells"
-    cells.write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    target = prune(store, touched_pairs(staged))
-    decided = decide(staged, target)
+    quarantine rejected cells. Rerunning with the same cells appends nothing.
+
+    `root` is the folder of this load alone; a rerun replaces its outcomes and
+    its quarantine. With `resume`, a load that was stopped after its decision
+    keeps it: the result is that of one uninterrupted run, and rows that already
+    reached the store are not appended again."""
     out_path = f"{root}/outcomes"
-    decided.write.mode("overwrite").parquet(out_path)
+    resumed = resume and finished(spark, out_path)
+    if not resumed:
+        stage = f"{root}/staged_cells"
+        cells.write.mode("overwrite").parquet(stage)
+        staged = spark.read.parquet(stage)
+        decided = decide(staged, prune(store, touched_pairs(staged)))
+        decided.write.mode("overwrite").parquet(out_path)
     outcomes = spark.read.parquet(out_path)
     inserted = outcomes.where(F.col("outcome") == INSERTED)
-    store.append(inserted.select(F.lit(None).cast("bigint").alias("id"), "fecha", "val", "id_est", "variable"))
+    missing = inserted
+    if resumed:
+        pairs = touched_pairs(inserted.withColumn("outcome", F.lit(C.OK)))
+        missing = inserted.join(prune(store, pairs).select(*KEY).distinct(), KEY, "left_anti")
+    store.append(missing.select(F.lit(None).cast("bigint").alias("id"), "fecha", "val", "id_est", "variable"))
     if quarantine:
         rejected = outcomes.where(~F.col("outcome").isin(INSERTED, DUPLICATE))
-        rejected.write.mode("append").partitionBy("outcome").parquet(f"{root}/quarantine")
+        rejected.write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/quarantine")
     return LoadResult(outcomes, inserted)
 
 
@@ -129,17 +139,17 @@ def all_cells(spark: SparkSession, folder: str) -> DataFrame:
     return PG.page_cells(TB.hourly_pages(spark, folder), TB.stations(spark, folder))
 
 
-def _load_all(spark: SparkSession, folder: str, job: str) -> LoadResult:
-    root = run_folder(spark, job)
+def _load_all(spark: SparkSession, folder: str, job: str, root: str | None = None) -> LoadResult:
+    root = root or run_folder(spark, job)
     store = observation_store(spark, f"{root}/measurements", base=TB.measurements(spark, folder))
-    return load_cells(spark, all_cells(spark, folder), store, root)
+    return load_cells(spark, all_cells(spark, folder), store, f"{root}/loads/all")
 
 
 # -- queries over one load of every saved page --------------------------------
 
-def insert_if_absent_from(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows added to the store by loading every saved page once."""
-    return _load_all(spark, folder, "insert_if_absent").added()
+def insert_if_absent_from(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rows added to the store by loading every saved page once; `root` keeps the store."""
+    return _load_all(spark, folder, "insert_if_absent", root).added()
 
 
 def load_outcomes_from(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,14 +205,17 @@ def latest_fetch(pages: DataFrame) -> datetime:
 
 
 def monthly_page_load_from(spark: SparkSession, folder: str, year: int | None = None,
-                           month: int | None = None, now: datetime | None = None) -> DataFrame:
-    """Default month: the month before `now` (default: the latest fetch)."""
+                           month: int | None = None, now: datetime | None = None,
+                           root: str | None = None) -> DataFrame:
+    """Default month: the month before `now` (default: the latest fetch).
+
+    With `root` the store below it is kept, and later loads add to it."""
     pages = TB.hourly_pages(spark, folder)
     if year is None or month is None:
         year, month = previous_month_of(now or latest_fetch(pages))
-    root = run_folder(spark, "monthly_page_load")
+    root = root or run_folder(spark, "monthly_page_load")
     store = observation_store(spark, f"{root}/measurements", base=TB.measurements(spark, folder))
-    return monthly_page_load(spark, pages, TB.stations(spark, folder), store, root, year, month)
+    return monthly_page_load(spark, pages, TB.stations(spark, folder), store, f"{root}/loads/month-{year}-{month:02d}", year, month)
 
 
 def window_months(now: datetime, hours: int) -> list[tuple[int, int, int]]:
@@ -227,36 +240,29 @@ def hourly_window_load(spark: SparkSession, pages: DataFrame, stations: DataFram
 
 
 def hourly_window_load_from(spark: SparkSession, folder: str, now: datetime | None = None,
-                            hours: int = 3) -> DataFrame:
-    """Default `now`: the whole hour of the latest fetch."""
+                            hours: int = 3, root: str | None = None) -> DataFrame:
+    """Default `now`: the whole hour of the latest fetch. With `root` the store below it is kept."""
     pages = TB.hourly_pages(spark, folder)
     now = now or latest_fetch(pages).replace(minute=0, second=0, microsecond=0)
-    root = run_folder(spark, "hourly_window_load")
+    root = root or run_folder(spark, "hourly_window_load")
     store = observation_store(spark, f"{root}/measurements", base=TB.measurements(spark, folder))
-    return hourly_window_load(spark, pages, TB.stations(spark, folder), store, root, now, hours)
+    return hourly_window_load(spark, pages, TB.stations(spark, folder), store,
+                              f"{root}/loads/window-{now:%Y%m%d%H}-{hours}", now, hours)
 
 
 def year_backfill(spark: SparkSession, pages: DataFrame, stations: DataFrame, store: VersionedTable,
                   root: str, from_year: int = 2010, to_year: int = 2026) -> DataFrame:
     """Back-fill every month of the range in one global arrival order.
 
-    Finished months are recorded in `<root>/finished_months`; a restarted run
-    skips them, and since the load is insert-if-absent, months interrupted
-    before their rows were committed are simply loaded again.
+    A run is named by its range and the latest fetch. Stopped and started again
+    with the same `root`, it keeps a finished decision and returns the full summary
+    of one uninterrupted run; pages fetched since start a new run. The months done are recorded in
+    `<root>/finished_months`.
     """
     grid = [(y, m) for y in range(from_year, to_year + 1) for m in range(1, 13)]
-    done_path = f"{root}/finished_months"
-    months = month_frame(spark, grid)
-    try:
-        done = spark.read.schema("year int, month int").parquet(done_path)
-        months = months.join(done, ["year", "month"], "left_anti")
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
-    sel = pages_of_months(pages, months)
-    keys = PG.page_keys(sel).where("valid").select("page_id", "year", "month")
-    cells = PG.page_cells(sel, stations)
-    res = load_cells(spark, cells, store, f"{root}/run")
+    sel = pages_of_months(pages, month_frame(spark, grid))
+    run = f"{root}/loads/years-{from_year}-{to_year}-{latest_fetch(pages):%Y%m%d%H%M%S%f}"
+    res = load_cells(spark, PG.page_cells(sel, stations), store, run, resume=True)
     per_page = res.outcomes.groupBy("page_id").agg(
         F.sum((F.col("outcome") == INSERTED).cast("long")).alias("inserted"),
         F.sum((F.col("outcome") == DUPLICATE).cast("long")).alias("duplicate"),
@@ -265,13 +271,14 @@ def year_backfill(spark: SparkSession, pages: DataFrame, stations: DataFrame, st
     summary = (pk.join(per_page, "page_id", "left").groupBy("year", "month", "variable")
                .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
                       for c in ("inserted", "duplicate", "rejected")]))
-    summary.write.mode("overwrite").parquet(f"{root}/summary")
-    keys.select("year", "month").distinct().write.mode("append").parquet(done_path)
-    return spark.read.parquet(f"{root}/summary")
+    summary.write.mode("overwrite").parquet(f"{run}/summary")
+    pk.select("year", "month").distinct().write.mode("overwrite").parquet(f"{root}/finished_months")
+    return spark.read.parquet(f"{run}/summary")
 
 
-def year_backfill_from(spark: SparkSession, folder: str, from_year: int = 2010, to_year: int = 2026) -> DataFrame:
-    root = run_folder(spark, "year_backfill")
+def year_backfill_from(spark: SparkSession, folder: str, from_year: int = 2010, to_year: int = 2026,
+                       root: str | None = None) -> DataFrame:
+    root = root or run_folder(spark, "year_backfill")
     store = observation_store(spark, f"{root}/measurements", base=TB.measurements(spark, folder))
     return year_backfill(spark, TB.hourly_pages(spark, folder), TB.stations(spark, folder), store, root,
                          from_year, to_year)

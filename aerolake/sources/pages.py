@@ -155,8 +155,11 @@ def page_rows(pages: DataFrame) -> DataFrame:
          .withColumn("raw_hora", cell_text(F.try_element_at("cells", F.lit(3)))) \
          .withColumn("day_start", TP.dmy_dashed_start(F.col("raw_fecha"))) \
          .withColumn("hour", TP.source_hour(F.col("raw_hora")))
-    return r.withColumn("fecha", TP.shift_hour(F.col("day_start"), F.col("hour"))) \
-            .withColumn("time_outcome", TP.time_outcome(F.col("day_start"), F.col("hour")))
+    # As a one-row generator: a later filter on these columns stays above it,
+    # and does not repeat the parsing inside its condition.
+    times = F.struct("day_start", "hour", TP.shift_hour(F.col("day_start"), F.col("hour")).alias("fecha"),
+                     TP.time_outcome(F.col("day_start"), F.col("hour")).alias("time_outcome"))
+    return r.select(*[c for c in r.columns if c not in ("day_start", "hour")], F.inline(F.array(times)))
 
 
 def page_cells(pages: DataFrame, stations: DataFrame) -> DataFrame:

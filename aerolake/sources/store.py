@@ -129,9 +129,9 @@ class VersionedTable:
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
         w = self._prepare(df)
         if self.partition_by:
-            # No repartition on the partition columns: one (variable, year) may
-            # be very large; each task writes its rows sorted by partition.
-            w.write.mode(mode).partitionBy(*self.partition_by).parquet(path)
+            # Rebalancing brings small partitions together and splits large ones,
+            # so files are few, and no task writes a whole large partition.
+            w.hint("rebalance", *[F.col(c) for c in self.partition_by]).write.mode(mode).partitionBy(*self.partition_by).parquet(path)
         else:
             w.write.mode(mode).parquet(path)
 

@@ -119,7 +119,7 @@ def yearly_file_load(spark: SparkSession, lines: DataFrame, stations: DataFrame,
     out = spark.read.parquet(f"{root}/outcomes")
     store.append(out.where(F.col("outcome") == INSERTED)
                  .select(F.lit(None).cast("bigint").alias("id"), "fecha", "val", "id_est", "variable"))
-    out.where(~F.col("outcome").isin(INSERTED, DUPLICATE)).write.mode("append").partitionBy("outcome") \
+    out.where(~F.col("outcome").isin(INSERTED, DUPLICATE)).write.mode("overwrite").partitionBy("outcome") \
         .parquet(f"{root}/quarantine")
     return out.select("file_path", "line_no", "variable", "id_est", "fecha", "val", "outcome")
 
@@ -136,10 +136,11 @@ def yearly_file_list_from(spark: SparkSession, folder: str, from_year: int = 200
     return yearly_file_list(TB.yearly_lines(spark, folder), from_year, to_year)
 
 
-def yearly_file_load_from(spark: SparkSession, folder: str) -> DataFrame:
-    root = run_folder(spark, "yearly_file_load")
+def yearly_file_load_from(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """With `root` the store below it is kept, and later loads add to it."""
+    root = root or run_folder(spark, "yearly_file_load")
     store = observation_store(spark, f"{root}/measurements", base=TB.measurements(spark, folder))
-    return yearly_file_load(spark, TB.yearly_lines(spark, folder), TB.stations(spark, folder), store, root)
+    return yearly_file_load(spark, TB.yearly_lines(spark, folder), TB.stations(spark, folder), store, f"{root}/loads/yearly-files")
 
 
 ROUTE_VARIABLE_SQL = (

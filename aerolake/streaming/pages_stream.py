@@ -8,8 +8,9 @@ new key invalid and the store's key check is the truth.
 
 Exactly-once: the stream checkpoint records committed batches; a batch that
 runs again after a failure first looks up its id in the job's batch log and,
-if it was already committed, does nothing. Even without the log the insert
-would add nothing twice (keys already in the store become duplicates).
+if it was already committed, does nothing. A batch that was stopped between two
+writes keeps its first decision: rows that the store lacks are appended, and the
+batch's own folder of counts is written anew from the decided rows.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 from aerolake.functions.timeparse import month_start
 from aerolake.operators.availability import availability_matrix, in_range
 from aerolake.plans.load import load_cells
-from aerolake.session import run_folder
+from aerolake.session import run_folder, table_path
 from aerolake.sources import pages as PG
 from aerolake.sources import tables as TB
 from aerolake.sources.store import observation_store
@@ -60,20 +61,20 @@ class PageStreamLoader:
         if _committed(self.spark, log, batch_id):
             return
         res = load_cells(self.spark, PG.page_cells(batch, self.stations), self.store,
-                         f"{self.root}/batches/{batch_id}")
+                         f"{self.root}/batches/{batch_id}", resume=True)
         if self.availability_root:
             delta = (in_range(res.inserted)
                      .groupBy("variable", "id_est", month_start(F.col("fecha")).alias("month"))
-                     .agg(F.count(F.lit(1)).alias("n")).withColumn("batch_id", F.lit(batch_id)))
-            delta.write.mode("append").parquet(f"{self.availability_root}/deltas")
+                     .agg(F.count(F.lit(1)).alias("n")))
+            delta.write.mode("overwrite").parquet(f"{self.availability_root}/deltas/batch_id={batch_id}")
         self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(log)
 
 
 def run_page_stream(spark: SparkSession, landing: str, stations: DataFrame, store, root: str,
                     availability_root: str | None = None, max_files_per_trigger: int | None = None,
                     glob: str | None = None) -> None:
-    """Process everything that has landed in the `landing` folder, then stop
-    (trigger availableNow). `glob` restricts the file names read.
+    """Process everything that has landed in `landing`, a file or a folder of
+    part files, then stop (trigger availableNow). `glob` restricts the file names read.
 
     Rerunning with the same `root` resumes after the last committed batch.
     """
@@ -109,13 +110,10 @@ def availability_table(spark: SparkSession, availability_root: str) -> DataFrame
     return base.groupBy("variable", "id_est", "month").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-PAGES_FILE = "hourly_pages.parquet"
-
-
 def page_stream_load_from(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     root = root or run_folder(spark, "page_stream_load")
     store = observation_store(spark, f"{root}/measurements", base=TB.measurements(spark, folder))
-    run_page_stream(spark, folder, TB.stations(spark, folder), store, root, glob=PAGES_FILE)
+    run_page_stream(spark, table_path(folder, "hourly_pages"), TB.stations(spark, folder), store, root)
     return added_rows(store)
 
 
@@ -128,6 +126,6 @@ def availability_stream_update_from(spark: SparkSession, folder: str, root: str
         spark.read.parquet(f"{avail}/initial").schema
     except Exception:
         availability_matrix(obs).write.mode("overwrite").parquet(f"{avail}/initial")
-    run_page_stream(spark, folder, TB.stations(spark, folder), store, root, availability_root=avail,
-                    glob=PAGES_FILE)
+    run_page_stream(spark, table_path(folder, "hourly_pages"), TB.stations(spark, folder), store, root,
+                    availability_root=avail)
     return availability_table(spark, avail)
