@@ -202,18 +202,30 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     def spans(table: pa.Table) -> pa.RecordBatch:
         keys, starts = table["row_key"].to_numpy(), table["start"].to_numpy()
         texts = table["around"].to_pylist()
+        anchor = table["anchor"].to_numpy()
         new = np.array([True] + [a != b for a, b in zip(texts[1:], texts, strict=False)])
+        new[1:] |= anchor[1:] != anchor[:-1]
         group, firsts = np.cumsum(new) - 1, np.flatnonzero(new)
         place = keys.astype(np.uint64) * np.uint64(BASE) + starts.astype(np.uint64)  # rows lie far apart
         order = np.lexsort((place, group))
         other = np.append(True, (place[order][1:] != place[order][:-1]) | (group[order][1:] != group[order][:-1]))
-        marked, at = repeated_bytes([texts[i] for i in firsts], place[firsts], np.bincount(group[order][other]), length)
-        runs = _spans(marked)
-        own = np.searchsorted(at, runs[:, 0], "right") - 1
-        low, high = np.searchsorted(own, group, "left"), np.searchsorted(own, group, "right")
+        copies, sizes = np.bincount(group[order][other]), np.array([len(texts[i]) for i in firsts])
+        # Where all texts around an anchor are equal, they are repeats as a whole, or there is only one.
+        change = np.append(True, anchor[firsts][1:] != anchor[firsts][:-1])
+        alone = change & np.append(change[1:], True)
+        equal, mixed = np.flatnonzero(alone & (copies > 1) & (sizes >= length)), np.flatnonzero(~alone)
+        found = [np.stack([equal, 0 * equal, sizes[equal]], axis=1)]
+        if len(mixed):
+            marked, at = repeated_bytes([texts[i] for i in firsts[mixed]], place[firsts[mixed]], copies[mixed], length)
+            runs = _spans(marked)
+            own = np.searchsorted(at, runs[:, 0], "right") - 1
+            found.append(np.stack([mixed[own], runs[:, 0] - at[own], runs[:, 1] - at[own]], axis=1))
+        runs = np.concatenate(found)
+        runs = runs[np.argsort(runs[:, 0], kind="stable")]
+        low, high = np.searchsorted(runs[:, 0], group, "left"), np.searchsorted(runs[:, 0], group, "right")
         row = np.repeat(np.arange(len(texts)), high - low)
         run = np.repeat(low - np.cumsum(high - low) + high - low, high - low) + np.arange(len(row))
-        span = runs[run] - at[group[row]][:, None] + starts[row][:, None]
+        span = runs[run, 1:] + starts[row][:, None]
         return pa.RecordBatch.from_arrays([pa.array(keys[row]), pa.array(span[:, 0]), pa.array(span[:, 1])], ["row_key", "start", "end"])
 
     def shards(batches):
