@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +35,40 @@ from aerolake.session import staged
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTER = "0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
 WORD = re.compile(f"[{LETTER}]++(?![^{SPACE}.,!%*&$#])|[^{SPACE}]+")
-#: Distinct words that a task counts before it passes them on.
-COUNTED_WORDS = 400_000
+#: Control characters at which str.split cuts, though they are no white space to the tokenizer.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: Distinct chunks that a task remembers before it starts anew.
+HELD_CHUNKS = 400_000
 
 
-def words_of(text: str) -> list[str]:
-    """The words of a text; lower-cased where that is known to change no id."""
-    try:
-        text.encode("latin-1")
-    except UnicodeEncodeError:
-        return WORD.findall(text)
-    return WORD.findall(text if "<|" in text else text.lower())
+def chunks_of(text: str) -> list[str]:
+    """The text cut at white space; lower-cased where that is known to change no id."""
+    if "<|" not in text:
+        try:
+            text.encode("latin-1")
+            text = text.lower()
+        except UnicodeEncodeError:
+            pass
+    if any(c in text for c in SEPARATORS):
+        return re.findall(f"[^{SPACE}]+", text)
+    return text.split()
+
+
+class PerChunk(dict):
+    """Remembers what `make` returns for each chunk, as most chunks of a corpus are repeats."""
+
+    def __init__(self, make):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, chunk: str):
+        self[chunk] = made = self.make(chunk)
+        return made
+
+    def of(self, text: str):
+        if len(self) > HELD_CHUNKS:
+            self.clear()
+        return map(self.__getitem__, chunks_of(text))
 
 
 def read_tokenizer(path: str) -> str:
@@ -70,16 +95,22 @@ def word_table(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     dtype = _id_type(tokenizer_json)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    def count(batches):
+    def words_in(chunks: Counter) -> pa.RecordBatch:
         counts: dict[str, int] = {}
+        for chunk, n in chunks.items():
+            for word in WORD.findall(chunk):
+                counts[word] = counts.get(word, 0) + n
+        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    def count(batches):
+        chunks = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                for word in words_of(text):
-                    counts[word] = counts.get(word, 0) + 1
-                if len(counts) > COUNTED_WORDS:
-                    yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-                    counts = {}
-        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+                chunks.update(chunks_of(text))
+                if len(chunks) > HELD_CHUNKS:
+                    yield words_in(chunks)
+                    chunks = Counter()
+        yield words_in(chunks)
 
     def encode_words(batches):
         tokenizer = _loaded(shared.value)
@@ -123,22 +154,23 @@ def encode(docs: DataFrame, tokenizer_json: str, table_words: int = 600_000) ->
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def put_ids(batches):
-        get = table.value.get
+        known = table.value
+        packed = PerChunk(lambda chunk: b"".join([known.get(word, hole) for word in WORD.findall(chunk)]))
         squeeze = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             ids, keys = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                found = list(map(get, words_of(text)))
-                ids.append(squeeze(b"".join([hole if x is None else x for x in found] if None in found else found)))
+                ids.append(squeeze(b"".join(packed.of(text))))
                 keys.append(_row_key(doc_id, text))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.binary()), pa.array(ids, pa.binary())], ["doc_id", "row_key", "packed"])
 
     def open_words(batches):
         known = table.value
+        unknown = PerChunk(lambda chunk: [word for word in WORD.findall(chunk) if word not in known])
         for batch in batches:
             keys, slots, rare = [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                missing = [w for w in words_of(text) if w not in known]
+                missing = list(chain.from_iterable(unknown.of(text)))
                 keys += [_row_key(doc_id, text)] * len(missing)
                 slots += range(len(missing))
                 rare += missing
