@@ -156,7 +156,7 @@ def encode(docs: DataFrame, tokenizer_json: str, table_words: int = 600_000) ->
     def put_ids(batches):
         known = table.value
         packed = PerChunk(lambda chunk: b"".join([known.get(word, hole) for word in WORD.findall(chunk)]))
-        squeeze = zstandard.ZstdCompressor(level=1).compress
+        squeeze = zstandard.ZstdCompressor(level=5).compress
         for batch in batches:
             ids, keys = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
