@@ -3,8 +3,8 @@
 Every byte covered by a string of `length` bytes that also starts anywhere else is
 removed. To share the work, each such string is known by an anchor: the 32 bytes in
 it whose hash is smallest, which are the same wherever the string occurs. Anchors
-that occur once are dropped. The others bring the text around them to the task of
-their hash, where all occurrences of a repeated string meet.
+that occur once are dropped. The others bring the strings that they anchor, as one
+text, to the task of their hash, where all occurrences of a repeated string meet.
 
 A task builds the suffix array of those texts by induced sorting: suffixes are
 classified as smaller or larger than the next one, the leftmost smaller ones are
@@ -35,16 +35,27 @@ def _powers(n: int, base: int = BASE) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def _hashes(text: np.ndarray, sizes: np.ndarray | int, at: np.ndarray | None = None) -> np.ndarray:
-    """A hash of `sizes` bytes from each position (or from those in `at`) on."""
-    at = np.arange(len(text) - sizes + 1) if at is None else at
-    sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum((text.astype(np.uint64) + np.uint64(1)) * _powers(len(text)), dtype=np.uint64, out=sums[1:])
-    found = (sums[at + sizes] - sums[at]) * _powers(len(text) + 1, pow(BASE, -1, 2**64))[at]
+def _mixed(found: np.ndarray) -> np.ndarray:
     found = (found ^ found >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
     return found ^ found >> np.uint64(29)
 
 
+def _gram_hashes(text: np.ndarray) -> np.ndarray:
+    """A hash of the GRAM bytes from each position on, put together from halves."""
+    found, size = text.astype(np.uint64) + np.uint64(1), 1
+    while size < GRAM:
+        found = found[:-size] * np.uint64(pow(BASE, size, 2**64)) + found[size:]
+        size *= 2
+    return _mixed(found)
+
+
+def _hashes(text: np.ndarray, sizes: np.ndarray | int, at: np.ndarray) -> np.ndarray:
+    """A hash of `sizes` bytes from each position in `at` on."""
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum((text.astype(np.uint64) + np.uint64(1)) * _powers(len(text)), dtype=np.uint64, out=sums[1:])
+    return _mixed((sums[at + sizes] - sums[at]) * _powers(len(text) + 1, pow(BASE, -1, 2**64))[at])
+
+
 def _sliding(pick, values: np.ndarray, width: int) -> np.ndarray:
     """pick (minimum or maximum) over every window of the width."""
     done = 1
@@ -55,23 +66,30 @@ def _sliding(pick, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of all strings of `length` bytes in the text."""
+def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors of all strings of `length` bytes in the text: their hashes, and start and end of the strings that each one anchors."""
     if len(text) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    hashes, width = _hashes(text, GRAM), length - GRAM + 1
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    hashes, width = _gram_hashes(text), length - GRAM + 1
     least = _sliding(np.minimum, hashes, width)
     edge = np.zeros(width - 1, np.uint64)
     at = np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, least, edge]), width) == hashes)
-    return at, hashes[at]
+    found = hashes[at]
+    # Strings in a row with the same least hash share its anchor, or several where those 32 bytes come again.
+    change = np.flatnonzero(least[1:] != least[:-1]) + 1
+    run = np.cumsum(np.append(False, found[1:] != found[:-1]))
+    first = np.maximum(np.append(0, change)[run], at - width + 1)
+    last = np.minimum(np.append(change, len(least))[run] - 1, at)
+    return found, first, last + length
 
 
 def _append(array: np.ndarray, heads: np.ndarray, suffixes: np.ndarray, char: np.ndarray, step: int) -> None:
     """Put suffixes into their characters' buckets, in order, from the heads on."""
     order = np.argsort(char, kind="stable")
-    char, suffixes = char[order], suffixes[order]
-    array[heads[char] + step * (np.arange(len(char)) - np.searchsorted(char, char))] = suffixes
-    heads += step * np.bincount(char, minlength=len(heads))
+    sizes = np.bincount(char, minlength=len(heads))
+    shift = heads - step * (np.cumsum(sizes) - sizes)
+    array[shift[char[order]] + step * np.arange(len(char))] = suffixes[order]
+    heads += step * sizes
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
@@ -79,7 +97,7 @@ def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.n
     sizes = np.bincount(text, minlength=257)
     ends = np.cumsum(sizes)
     starts = ends - sizes
-    array = np.full(len(text), -1, np.int64)
+    array = np.full(len(text), -1, np.int32)
     marks = np.searchsorted(text[leftmost], np.arange(258))  # leftmost suffixes are sorted, so by character too
     heads = starts.copy()
     for char in np.flatnonzero(sizes):
@@ -107,9 +125,30 @@ def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.n
     return array
 
 
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """For each value, where the run of equal values around it starts."""
+    change = np.append(True, values[1:] != values[:-1])
+    return np.maximum.accumulate(np.where(change, np.arange(len(values)), 0))
+
+
+def _order_of_ranks(rank: np.ndarray) -> np.ndarray:
+    """Suffix array of a text of ranks, where a rank is the number of smaller ones; only ties are sorted on, by doubling."""
+    rank = np.append(rank, -1)
+    tied, reach = np.flatnonzero(np.bincount(rank[:-1], minlength=len(rank))[rank[:-1]] > 1), 1
+    while len(tied):
+        key = rank[tied] * len(rank) + rank[np.minimum(tied + reach, len(rank) - 1)] + 1
+        order = np.argsort(key)
+        tied, first = tied[order], _firsts(key[order])
+        rank[tied] += first - _firsts(rank[tied])
+        tied, reach = tied[np.bincount(first, minlength=len(first))[first] > 1], 2 * reach
+    order = np.empty(len(rank) - 1, np.int64)
+    order[rank[:-1]] = np.arange(len(order))
+    return order
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Suffix array of values from 1 to 256; the end of the text counts as smallest."""
-    text = np.append(text.astype(np.int64), 0)
+    text = np.append(text.astype(np.uint16), np.uint16(0))  # numpy sorts two-byte numbers in linear time
     place = np.arange(len(text))
     change = np.append(text[1:] != text[:-1], True)
     next_change = np.minimum.accumulate(np.where(change, place, len(text))[::-1])[::-1]
@@ -125,12 +164,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     size_at[leftmost] = size
     digest = _hashes(text, size_at[ordered], ordered) ^ size_at[ordered].astype(np.uint64)
     rank_at = np.zeros(len(text), np.int64)
-    rank_at[ordered] = np.cumsum(np.append(True, digest[1:] != digest[:-1]))
-    rank, reach = rank_at[leftmost], 1
-    while rank.max() < len(rank):  # the shorter text of ranks is sorted by doubling
-        key = rank * (len(rank) + 1) + np.append(rank[reach:], np.zeros(min(reach, len(rank)), np.int64))
-        rank, reach = np.unique(key, return_inverse=True)[1] + 1, 2 * reach
-    return _induce(text, smaller, leftmost[np.argsort(rank)])[1:]
+    rank_at[ordered] = _firsts(digest)
+    return _induce(text, smaller, leftmost[_order_of_ranks(rank_at[leftmost])])[1:]
 
 
 def repeated_bytes(texts: list[bytes], places: np.ndarray, copies: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +206,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
     def only_hashes(batches):
         for batch in batches:
-            found = [anchors(np.frombuffer(t, np.uint8), length)[1] for t in batch.column("text").to_pylist()]
+            found = [anchors(np.frombuffer(t, np.uint8), length)[0] for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64))], ["anchor"])
 
     slot = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
@@ -186,16 +221,16 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         for batch in batches:
             keys, found, starts, texts = [], [], [], []
             for key, text in zip(batch.column("row_key").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                at, hashes = anchors(np.frombuffer(text, np.uint8), length)
+                hashes, first, end = anchors(np.frombuffer(text, np.uint8), length)
                 slots = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 bucket = np.where(slots > 0, 1 + (slots - 1) // 32768, 0)
                 bit = np.where(slots > 0, (slots - 1) % 32768, 0)
                 maybe = (shared.value[bucket * 4096 + bit // 8] >> (bit % 8).astype(np.uint8) & 1).astype(bool)
-                first = np.maximum(at[maybe] - (length - GRAM), 0)
+                first, end = first[maybe], end[maybe]
                 keys += [key] * len(first)
                 found.append(hashes[maybe].view(np.int64))
                 starts.append(first)
-                texts += [text[a:b] for a, b in zip(first.tolist(), (at[maybe] + length).tolist(), strict=True)]
+                texts += [text[a:b] for a, b in zip(first.tolist(), end.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.zeros(0, np.int64)])), pa.array(keys, pa.int64()),
                                               pa.array(np.concatenate([*starts, np.zeros(0, np.int64)]).astype(np.int64)), pa.array(texts, pa.binary())], ["anchor", "row_key", "start", "around"])
 
@@ -213,7 +248,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         # Where all texts around an anchor are equal, they are repeats as a whole, or there is only one.
         change = np.append(True, anchor[firsts][1:] != anchor[firsts][:-1])
         alone = change & np.append(change[1:], True)
-        equal, mixed = np.flatnonzero(alone & (copies > 1) & (sizes >= length)), np.flatnonzero(~alone)
+        equal, mixed = np.flatnonzero(alone & (copies > 1)), np.flatnonzero(~alone)
         found = [np.stack([equal, 0 * equal, sizes[equal]], axis=1)]
         if len(mixed):
             marked, at = repeated_bytes([texts[i] for i in firsts[mixed]], place[firsts[mixed]], copies[mixed], length)
