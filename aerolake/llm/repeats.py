@@ -66,21 +66,24 @@ def _sliding(pick, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of all strings of `length` bytes in the text: their hashes, and start and end of the strings that each one anchors."""
+def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors of all strings of `length` bytes in the text.
+
+    Strings in a row with the same least hash stay together, so a text that repeats a
+    word for long has one anchor there. Returns the hashes, start and end of the
+    strings of each anchor, and whether the anchor's bytes come several times in them.
+    """
     if len(text) < length:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     hashes, width = _gram_hashes(text), length - GRAM + 1
     least = _sliding(np.minimum, hashes, width)
     edge = np.zeros(width - 1, np.uint64)
     at = np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, least, edge]), width) == hashes)
     found = hashes[at]
-    # Strings in a row with the same least hash share its anchor, or several where those 32 bytes come again.
-    change = np.flatnonzero(least[1:] != least[:-1]) + 1
     run = np.cumsum(np.append(False, found[1:] != found[:-1]))
-    first = np.maximum(np.append(0, change)[run], at - width + 1)
-    last = np.minimum(np.append(change, len(least))[run] - 1, at)
-    return found, first, last + length
+    change = np.flatnonzero(least[1:] != least[:-1]) + 1
+    first = np.append(0, change)
+    return least[first], first, np.append(change, len(least)) - 1 + length, np.bincount(run) > 1
 
 
 def _append(array: np.ndarray, heads: np.ndarray, suffixes: np.ndarray, char: np.ndarray, step: int) -> None:
@@ -206,7 +209,10 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
     def only_hashes(batches):
         for batch in batches:
-            found = [anchors(np.frombuffer(t, np.uint8), length)[0] for t in batch.column("text").to_pylist()]
+            found = []
+            for text in batch.column("text").to_pylist():
+                hashes, _, _, several = anchors(np.frombuffer(text, np.uint8), length)
+                found += [hashes, hashes[several]]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64))], ["anchor"])
 
     slot = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
@@ -219,9 +225,9 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
     def around_anchors(batches):
         for batch in batches:
-            keys, found, starts, texts = [], [], [], []
+            keys, found, starts, texts, again = [], [], [], [], []
             for key, text in zip(batch.column("row_key").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                hashes, first, end = anchors(np.frombuffer(text, np.uint8), length)
+                hashes, first, end, several = anchors(np.frombuffer(text, np.uint8), length)
                 slots = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 bucket = np.where(slots > 0, 1 + (slots - 1) // 32768, 0)
                 bit = np.where(slots > 0, (slots - 1) % 32768, 0)
@@ -230,9 +236,11 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
                 keys += [key] * len(first)
                 found.append(hashes[maybe].view(np.int64))
                 starts.append(first)
+                again.append(several[maybe])
                 texts += [text[a:b] for a, b in zip(first.tolist(), end.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.zeros(0, np.int64)])), pa.array(keys, pa.int64()),
-                                              pa.array(np.concatenate([*starts, np.zeros(0, np.int64)]).astype(np.int64)), pa.array(texts, pa.binary())], ["anchor", "row_key", "start", "around"])
+                                              pa.array(np.concatenate([*starts, np.zeros(0, np.int64)]).astype(np.int64)), pa.array(texts, pa.binary()),
+                                              pa.array(np.concatenate([*again, np.zeros(0, bool)]))], ["anchor", "row_key", "start", "around", "several"])
 
     def spans(table: pa.Table) -> pa.RecordBatch:
         keys, starts = table["row_key"].to_numpy(), table["start"].to_numpy()
@@ -245,9 +253,9 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         order = np.lexsort((place, group))
         other = np.append(True, (place[order][1:] != place[order][:-1]) | (group[order][1:] != group[order][:-1]))
         copies, sizes = np.bincount(group[order][other]), np.array([len(texts[i]) for i in firsts])
-        # Where all texts around an anchor are equal, they are repeats as a whole, or there is only one.
+        # Where all texts of an anchor are equal, they are repeats as a whole, or there is only one.
         change = np.append(True, anchor[firsts][1:] != anchor[firsts][:-1])
-        alone = change & np.append(change[1:], True)
+        alone = change & np.append(change[1:], True) & ~table["several"].to_numpy()[firsts]
         equal, mixed = np.flatnonzero(alone & (copies > 1)), np.flatnonzero(~alone)
         found = [np.stack([equal, 0 * equal, sizes[equal]], axis=1)]
         if len(mixed):
@@ -277,7 +285,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         if sum(b.num_rows for b in held):
             yield spans(pa.Table.from_batches(held))
 
-    around = rows.mapInArrow(around_anchors, "anchor long, row_key long, start long, around binary")
+    around = rows.mapInArrow(around_anchors, "anchor long, row_key long, start long, around binary, several boolean")
     return around.repartition("anchor").sortWithinPartitions("anchor", "around").mapInArrow(shards, "row_key long, start long, end long")
 
 

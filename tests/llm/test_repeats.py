@@ -33,7 +33,7 @@ def test_equals_brute_force(documents):
     word = lambda: rng.choice(["the ", "été ", "on", "er", "ation ", "x", "qu\n"])
     passage = ["".join(word() for _ in range(rng.choice([50, 90, 300]))) for _ in range(6)]
     texts = ["".join(rng.choice([word() * 1, "".join(word() for _ in range(60)), rng.choice(passage)]) for _ in range(rng.randrange(1, 9))) for _ in range(60)]
-    texts += [None, "", "a" * 700, "ab" * 300, texts[0], texts[1] + "!", "b" * 199, "c" * 200, "d" * 201]
+    texts += [None, "", "a" * 700, "ab" * 300, texts[0], texts[1] + "!", "solo text " * 40, "b" * 199, "c" * 200, "d" * 201]
     expected = brute([(t or "").encode() for t in texts], 200)
     for ids in (list(range(len(texts))), [None, 5, 5, *range(3, len(texts))]):
         got = repeats.remove_repeats(documents(zip(ids, texts, strict=True))).collect()
