@@ -137,6 +137,25 @@ def forecast_orphan_delete_from(spark: SparkSession, folder: str, root: str | No
     return table.replace(forecast_orphan_delete(table.read(), TB.forecast_types(spark, folder))).select(*fc.columns)
 
 
+def cascade_delete_forecast_type_from(spark: SparkSession, folder: str, removed: tuple[float, ...] = (5,),
+                                      root: str | None = None) -> DataFrame:
+    """Remove forecast types and, by cascade, their forecasts; returns the forecasts that stay.
+
+    Forecasts without a type stay, and so do those of a type that the types table
+    lacks. Both tables are written to new versions, then swapped in.
+    """
+    root = root or run_folder(spark, "cascade_delete_forecast_type")
+    fc = TB.forecasts(spark, folder)
+    forecasts = plain_table(spark, f"{root}/forecasts", fc, ["variable"])
+    types = plain_table(spark, f"{root}/forecast_types", TB.forecast_types(spark, folder))
+    named = F.coalesce(F.col("id").cast("double").isin([float(i) for i in removed]), F.lit(False))
+    gone = type_ids(types.read().where(named))
+    kept = forecasts.read().join(gone, F.col("id_tipo_pronostico").cast("double") == F.col("_tid"), "left_anti")
+    out = forecasts.replace(kept).select(*fc.columns)
+    types.replace(types.read().where(~named))
+    return out
+
+
 def forecast_schema_evolution_from(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Add the missing generated columns to the stored forecasts (new version,
     swap); rerunning finds them present and writes nothing."""
@@ -169,6 +188,9 @@ FORECAST_TYPE_ORPHANS_SQL = (
 FORECAST_ORPHAN_DELETE_SQL = (
     "SELECT * FROM forecasts WHERE id_tipo_pronostico IS NULL OR CAST(id_tipo_pronostico AS DOUBLE) IN "
     "(SELECT CAST(id AS DOUBLE) FROM forecast_types)")
+CASCADE_DELETE_FORECAST_TYPE_SQL = (
+    "SELECT * FROM forecasts f WHERE NOT EXISTS (SELECT 1 FROM forecast_types t WHERE t.id = 5 "
+    "AND CAST(t.id AS DOUBLE) = CAST(f.id_tipo_pronostico AS DOUBLE))")
 HORIZON_LONG_SQL = (
     "SELECT id, variable, fecha, id_est, id_tipo_pronostico, CAST(h AS INTEGER) AS horizon, "
     "fecha + h * INTERVAL 1 HOUR AS target_fecha, "

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from aerolake.operators import forecasts
 from aerolake.operators.availability import availability_matrix
 from aerolake.plans import load
 from aerolake.sources import tables as TB
-from aerolake.sources.store import VersionedTable, observation_store
+from aerolake.sources.store import VersionedTable, observation_store, plain_table
 from aerolake.sources.yearly import yearly_file_load_from
 from aerolake.streaming import pages_stream as PS
 
@@ -60,3 +61,14 @@ def test_filters_do_not_repeat_the_parser(spark, odd):
     cells = load.all_cells(spark, odd).where("fecha > timestamp_ntz'2020-01-01' and time_outcome is null")
     plan = cells._jdf.queryExecution().optimizedPlan().toString()
     assert max([line.count("regexp") + line.count("split(") for line in plan.splitlines() if "Filter" in line] or [0]) <= 12
+
+
+def test_forecast_type_cascade_again_removes_nothing(spark, sf01, tmp_path):
+    types = f"{sf01}/forecast_types.parquet"
+    first = forecasts.cascade_delete_forecast_type_from(spark, sf01, root=str(tmp_path))
+    left = first.count()
+    assert first.where("id_tipo_pronostico = 5").count() == 0
+    assert left < spark.read.parquet(f"{sf01}/forecasts.parquet").count()
+    assert forecasts.cascade_delete_forecast_type_from(spark, sf01, root=str(tmp_path)).count() == left
+    kept = plain_table(spark, f"{tmp_path}/forecast_types", spark.read.parquet(types)).read()
+    assert {r.id for r in kept.collect()} == {r.id for r in spark.read.parquet(types).collect()} - {5.0}
