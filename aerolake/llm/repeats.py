@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -225,30 +226,28 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
     def around_anchors(batches):
         for batch in batches:
-            keys, found, starts, texts, again = [], [], [], [], []
+            places: dict[tuple, tuple[list, list]] = {}  # copies in the same batch travel as one text
             for key, text in zip(batch.column("row_key").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 hashes, first, end, several = anchors(np.frombuffer(text, np.uint8), length)
                 slots = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 bucket = np.where(slots > 0, 1 + (slots - 1) // 32768, 0)
                 bit = np.where(slots > 0, (slots - 1) % 32768, 0)
                 maybe = (shared.value[bucket * 4096 + bit // 8] >> (bit % 8).astype(np.uint8) & 1).astype(bool)
-                first, end = first[maybe], end[maybe]
-                keys += [key] * len(first)
-                found.append(hashes[maybe].view(np.int64))
-                starts.append(first)
-                again.append(several[maybe])
-                texts += [text[a:b] for a, b in zip(first.tolist(), end.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.zeros(0, np.int64)])), pa.array(keys, pa.int64()),
-                                              pa.array(np.concatenate([*starts, np.zeros(0, np.int64)]).astype(np.int64)), pa.array(texts, pa.binary()),
-                                              pa.array(np.concatenate([*again, np.zeros(0, bool)]))], ["anchor", "row_key", "start", "around", "several"])
+                for anchor, a, b, again in zip(hashes[maybe].view(np.int64).tolist(), first[maybe].tolist(), end[maybe].tolist(), several[maybe].tolist(), strict=True):
+                    keys, starts = places.setdefault((anchor, text[a:b], again), ([], []))
+                    keys.append(key)
+                    starts.append(a)
+            found, texts, again = zip(*places, strict=True) if places else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array([k for k, _ in places.values()], pa.list_(pa.int64())), pa.array([s for _, s in places.values()], pa.list_(pa.int64())),
+                                              pa.array(texts, pa.binary()), pa.array(again, pa.bool_())], ["anchor", "row_keys", "starts", "around", "several"])
 
     def spans(table: pa.Table) -> pa.RecordBatch:
-        keys, starts = table["row_key"].to_numpy(), table["start"].to_numpy()
+        keys, starts = pc.list_flatten(table["row_keys"]).to_numpy(), pc.list_flatten(table["starts"]).to_numpy()
         texts = table["around"].to_pylist()
         anchor = table["anchor"].to_numpy()
         new = np.array([True] + [a != b for a, b in zip(texts[1:], texts, strict=False)])
         new[1:] |= anchor[1:] != anchor[:-1]
-        group, firsts = np.cumsum(new) - 1, np.flatnonzero(new)
+        group, firsts = np.repeat(np.cumsum(new) - 1, pc.list_value_length(table["starts"]).to_numpy()), np.flatnonzero(new)
         place = keys.astype(np.uint64) * np.uint64(BASE) + starts.astype(np.uint64)  # rows lie far apart
         order = np.lexsort((place, group))
         other = np.append(True, (place[order][1:] != place[order][:-1]) | (group[order][1:] != group[order][:-1]))
@@ -259,14 +258,14 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         equal, mixed = np.flatnonzero(alone & (copies > 1)), np.flatnonzero(~alone)
         found = [np.stack([equal, 0 * equal, sizes[equal]], axis=1)]
         if len(mixed):
-            marked, at = repeated_bytes([texts[i] for i in firsts[mixed]], place[firsts[mixed]], copies[mixed], length)
+            marked, at = repeated_bytes([texts[i] for i in firsts[mixed]], place[np.searchsorted(group, mixed)], copies[mixed], length)
             runs = _spans(marked)
             own = np.searchsorted(at, runs[:, 0], "right") - 1
             found.append(np.stack([mixed[own], runs[:, 0] - at[own], runs[:, 1] - at[own]], axis=1))
         runs = np.concatenate(found)
         runs = runs[np.argsort(runs[:, 0], kind="stable")]
         low, high = np.searchsorted(runs[:, 0], group, "left"), np.searchsorted(runs[:, 0], group, "right")
-        row = np.repeat(np.arange(len(texts)), high - low)
+        row = np.repeat(np.arange(len(group)), high - low)
         run = np.repeat(low - np.cumsum(high - low) + high - low, high - low) + np.arange(len(row))
         span = runs[run, 1:] + starts[row][:, None]
         return pa.RecordBatch.from_arrays([pa.array(keys[row]), pa.array(span[:, 0]), pa.array(span[:, 1])], ["row_key", "start", "end"])
@@ -285,7 +284,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         if sum(b.num_rows for b in held):
             yield spans(pa.Table.from_batches(held))
 
-    around = rows.mapInArrow(around_anchors, "anchor long, row_key long, start long, around binary, several boolean")
+    around = rows.mapInArrow(around_anchors, "anchor long, row_keys array<long>, starts array<long>, around binary, several boolean")
     return around.repartition("anchor").sortWithinPartitions("anchor", "around").mapInArrow(shards, "row_key long, start long, end long")
 
 
