@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.components import connected_components
@@ -29,8 +29,6 @@ from aerolake.session import staged
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SEED = 42
-#: Stands for a missing doc_id: after all others.
-LAST = 2**63 - 1
 ONES = np.uint64(0x0101010101010101)
 
 
@@ -58,12 +56,16 @@ def fingerprint(text: bytes, words: int = 3) -> int:
     return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """doc_id and fingerprint (a long) of every row; a null text counts as an empty one."""
+def _fingerprint_of(text: str, words: int) -> Column:
     def hashed(text: pa.Array) -> pa.Array:
         found = [fingerprint(t or b"", words) for t in text.cast(pa.binary()).to_pylist()]
         return pa.array(np.array(found, np.uint64).view(np.int64))
-    return docs.select("doc_id", F.arrow_udf(hashed, "long")("text").alias("fingerprint"))
+    return F.arrow_udf(hashed, "long")(text)
+
+
+def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
+    """doc_id and fingerprint (a long) of every row; a null text counts as an empty one."""
+    return docs.select("doc_id", _fingerprint_of("text", words).alias("fingerprint"))
 
 
 #: Pairs of trie nodes that are walked down together.
@@ -199,37 +201,41 @@ def link_fingerprints(found: DataFrame, max_bits: int = 2, subtree: int = 20_000
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 3, max_bits: int = 2, subtree: int = 20_000) -> DataFrame:
-    """Every row's fingerprint and the smallest doc_id of its group: doc_id, fingerprint, component_id.
+    """Every row's fingerprint and group: doc_id, fingerprint, component_id, least_fingerprint.
 
-    Null and empty texts have fingerprint 0 and are linked like any other. Rows
-    without a doc_id are grouped too, but name a group only if none in it has one;
-    component_id is null then.
+    component_id is the smallest doc_id of the group, or null if no row in it has
+    one. Groups without a doc_id, or that share one, still differ in
+    least_fingerprint, the smallest in the group. Null and empty texts have
+    fingerprint 0 and are linked like any other.
     """
     marked = staged(fingerprints(docs, words), "fingerprints")
-    least = staged(marked.groupBy("fingerprint").agg(F.coalesce(F.min("doc_id"), F.lit(LAST)).alias("least")), "distinct-fingerprints")
-    links = link_fingerprints(least.select("fingerprint"), max_bits, subtree)
-    for end in ("a", "b"):
-        links = links.join(least.select(F.col("fingerprint").alias(end), F.col("least").alias(f"least_{end}")), end)
-    groups = connected_components(links.select(F.col("least_a").alias("a"), F.col("least_b").alias("b")))
-    named = least.join(groups.withColumnRenamed("node", "least"), "least", "left")
-    component = F.coalesce("component", "least")
-    named = named.select("fingerprint", F.when(component != LAST, component).alias("component_id"))
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    distinct = staged(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
+    groups = connected_components(link_fingerprints(distinct.select("fingerprint"), max_bits, subtree))
+    linked = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    least = linked.groupBy("component").agg(F.min("least_id").alias("group_id"))
+    named = distinct.join(linked.join(least, "component").select("fingerprint", "component", "group_id"), "fingerprint", "left")
+    named = named.select("fingerprint", F.when(F.col("component").isNull(), F.col("least_id")).otherwise(F.col("group_id")).alias("component_id"),
+                         F.coalesce("component", "fingerprint").alias("least_fingerprint"))
+    named = staged(named, "named-fingerprints")  # so that the next join is alone in its stage and can split large groups of copies
+    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "least_fingerprint")
 
 
 def keep_one_of_each_group(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
     """The rows of docs without near duplicates: the smallest doc_id of each group stays.
 
-    Of rows that repeat this doc_id, or of a group without any doc_id, one stays.
+    Of a group without any doc_id, or with several rows of the smallest, one row
+    stays. Rows that share a doc_id, or have none, are told apart by their fingerprints.
     """
-    groups = near_duplicate_groups(docs, words, max_bits)
-    stay = groups.where("doc_id <=> component_id").groupBy("doc_id").agg(F.count("*").alias("copies"))
-    stay = staged(stay, "stay")
-    single = F.expr("copies = 1 and doc_id is not null")
-    once = docs.join(stay.where(single).select("doc_id"), "doc_id", "left_semi")
-    again = stay.where(~single).select("doc_id")
-    repeated = docs.join(again, docs["doc_id"].eqNullSafe(again["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(repeated)
+    groups = staged(near_duplicate_groups(docs, words, max_bits), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint")).alias("first")
+    stay = staged(groups.groupBy("least_fingerprint").agg(first).select("first.doc_id", "first.fingerprint"), "stay")
+    repeated = staged(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    once = docs.join(stay.where("doc_id is not null").join(repeated, "doc_id", "left_anti").select("doc_id"), "doc_id", "left_semi")
+    unclear = docs.join(repeated, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    whole = unclear.select("doc_id", "text", F.struct("*").alias("whole"))
+    marked = whole.select("doc_id", _fingerprint_of("text", words).alias("fingerprint"), "whole").dropDuplicates(["doc_id", "fingerprint"])
+    same = marked["doc_id"].eqNullSafe(stay["doc_id"]) & (marked["fingerprint"] == stay["fingerprint"])
+    return once.unionByName(marked.join(stay, same, "left_semi").select("whole.*"))
 
 
 def group_near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

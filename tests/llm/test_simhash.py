@@ -45,6 +45,18 @@ def test_documents(documents):
     assert sh.near_duplicate_groups(documents([])).count() == 0
 
 
+def test_rows_without_or_with_repeated_ids(documents):
+    """Different texts stay apart though they have no doc_id or share one; the texts are made up."""
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=400)) for _ in range(7)]
+    near = next(t for t in (texts[0] + f" {i}" for i in range(1000)) if 1 <= (plain_fingerprint(t) ^ plain_fingerprint(texts[0])).bit_count() <= 2)
+    rows = [(1, texts[0]), (None, near), (None, texts[1]), (None, texts[1]), (None, texts[2]), (2, texts[3]), (2, texts[4]), (2, texts[4]), (3, texts[5]), (3, near), (4, texts[6])]
+    left = sorted((r.doc_id or 0, r.text) for r in sh.keep_one_of_each_group(documents(rows)).collect())
+    assert left == sorted([(1, texts[0]), (0, texts[1]), (0, texts[2]), (2, texts[3]), (2, texts[4]), (3, texts[5]), (4, texts[6])])
+    names = {(r.fingerprint % 2**64, r.component_id) for r in sh.near_duplicate_groups(documents(rows)).collect()}
+    assert names == {(plain_fingerprint(t), i) for i, t in [(1, texts[0]), (1, near), (None, texts[1]), (None, texts[2]), (2, texts[3]), (2, texts[4]), (3, texts[5]), (4, texts[6])]}
+
+
 def test_links_of_crowded_subtrees(spark):
     """Values around few centres, with subtrees small enough to be cut again and again."""
     rng = random.Random(2)
