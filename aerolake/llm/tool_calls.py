@@ -65,7 +65,7 @@ def argument_problems(arguments: Column, parameters: Column) -> Column:
 
 
 def format_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row per call: conv_id, call_id, level, turn, problems, record.
+    """One row per call, and per result without a call: conv_id, call_id, level, turn, problems, record.
 
     calls: conv_id, turn, call_id, tool, arguments (JSON text). results: conv_id,
     turn, call_id, content. schemas: tool, parameter, type, required. Sorting a
@@ -73,12 +73,13 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame)
 
     `record` is the canonical JSON of arguments, id, name and result. Problems name
     missing, unknown and mistyped arguments, unknown tools, calls without a result,
-    unknown references and circles. If calls or results of a conversation share an identifier, the one of
+    unknown references and circles. A result without a call has the problem 'no call', its own
+    turn, and a record without name and arguments. If calls or results of a conversation share an identifier, the one of
     the first turn counts. Rows without conv_id or call_id cannot be linked and are left out.
     """
     order = lambda *columns: F.min(F.struct("turn", *columns)).alias("first")
-    calls = calls.where("conv_id is not null and call_id is not null").groupBy(*KEY).agg(order("tool", "arguments")).select(*KEY, "first.*")
-    results = results.where("conv_id is not null and call_id is not null").groupBy(*KEY).agg(order("content")).select(*KEY, "first.content", F.lit(True).alias("answered"))
+    calls = calls.where("conv_id is not null and call_id is not null").groupBy(*KEY).agg(order("tool", "arguments")).select(*KEY, "first.*", F.lit(True).alias("called"))
+    results = results.where("conv_id is not null and call_id is not null").groupBy(*KEY).agg(order("content")).select(*KEY, F.col("first.turn").alias("answer_turn"), "first.content", F.lit(True).alias("answered"))
     tools = (schemas.where("tool is not null and parameter is not null").groupBy("tool")
              .agg(F.collect_set(F.struct("parameter", "type", F.coalesce("required", F.lit(False)).alias("required"))).alias("parameters")))
     uses = F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$call:([^"]+)"'), 1))
@@ -86,9 +87,11 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame)
     there = calls.select("conv_id", F.col("call_id").alias("needed"))
     unknown = needs.join(there, ["conv_id", "needed"], "left_anti").groupBy(*KEY).agg(F.count("*").alias("unknown_references"))
     levels = call_levels(needs.join(there, ["conv_id", "needed"], "left_semi").select(*KEY, "needed")).withColumn("needs_others", F.lit(True))
-    linked = (calls.join(results, KEY, "left").join(levels, KEY, "left").join(unknown, KEY, "left").join(tools, "tool", "left")
+    linked = (calls.join(levels, KEY, "left").join(unknown, KEY, "left").join(results, KEY, "full").join(tools, "tool", "left")
               .withColumn("parsed", F.try_parse_json("arguments")))
     level = F.when(F.col("needs_others").isNull(), 0).otherwise(F.col("level"))
     more = F.array_compact(F.array(F.when(F.col("answered").isNull(), "no result"), F.when(F.col("unknown_references") > 0, "unknown reference"), F.when(level.isNull(), "circle")))
     record = F.to_json(F.struct(F.col("parsed").alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"), F.col("content").alias("result")), {"ignoreNullFields": "false"})
-    return linked.select(*KEY, level.alias("level"), "turn", F.concat(argument_problems(F.col("parsed"), F.col("parameters")), more).alias("problems"), record.alias("record"))
+    problems = F.when(F.col("called").isNull(), F.array(F.lit("no call"))).otherwise(F.concat(argument_problems(F.col("parsed"), F.col("parameters")), more))
+    turn = F.when(F.col("called").isNull(), F.col("answer_turn")).otherwise(F.col("turn"))
+    return linked.select(*KEY, level.alias("level"), turn.alias("turn"), problems.alias("problems"), record.alias("record"))

@@ -19,7 +19,9 @@ def test_links_orders_and_checks(spark):
         (1, "a"): (0, []), (1, "b"): (1, []), (1, "c"): (2, []), (1, "d"): (0, ["unknown reference"]),
         (2, "a"): (None, ["no result", "circle"]), (2, "b"): (None, ["no result", "circle"]), (2, "e"): (None, ["no result", "circle"]),
         (3, "a"): (0, ["unknown tool", "no result"]), (3, "b"): (0, ["arguments are not an object", "no result"]), (3, "c"): (0, ["arguments are not an object", "no result"]),
-        (3, "d"): (0, ["missing q", "type of n", "unknown z", "no result"]), (3, "f"): (0, ["unknown tool", "no result"])}
+        (3, "d"): (0, ["missing q", "type of n", "unknown z", "no result"]), (3, "f"): (0, ["unknown tool", "no result"]),
+        (9, "a"): (0, ["no call"])}
+    assert (got[9, "a"].turn, got[9, "a"].record) == (1, '{"arguments":null,"id":"a","name":null,"result":"stray"}')
     assert got[1, "a"].record == '{"arguments":{"n":2,"q":"x"},"id":"a","name":"find","result":"one"}'
     record = json.loads(got[1, "b"].record)
     assert record == {"arguments": {"q": "é \"x\"", "from": ["$call:a"]}, "id": "b", "name": "find", "result": None}
