@@ -27,6 +27,10 @@ READINGS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t
 SEPARATORS = set("-_.*~'`^/\\,:;=#%&")
 ENDS = ".,!?;:%&#*$\"')]}>"
 STARTS = "\"'([{<*#%&"
+#: Pure signs and pure numbers, which hide no word.
+NO_WORD = re.compile(rf"[\W_]*|[\d{re.escape(''.join(sorted(SEPARATORS)))}]*")
+#: Characters that are often words by themselves.
+ALONE = "aeiouyràéèó"
 SPELLED = re.compile(r"(?: \S){3,}[.,!?]*(?= )")
 STRETCHED = re.compile(r"([^\W\d_])\1\1")
 DOUBLED = re.compile(r"(.)\1+")
@@ -42,6 +46,15 @@ def with_stems(words: set[str]) -> set[str]:
     return words | {w[:4] + "-" for w in words if len(w) > 4} | {w[:5] + "-" for w in words if len(w) > 5}
 
 
+def within_run(run: str) -> set[str]:
+    """A run of spaced characters, also without neighbours at its ends that may not belong to the word.
+
+    That is the first or last character, or up to four that are often words by themselves.
+    """
+    first, last = (min(max(len(run) - len(rest), 1), 4) for rest in (run.lstrip(ALONE), run.rstrip(ALONE)))
+    return {run} | {run[a:len(run) - b] for a in range(first + 1) for b in range(last + 1) if len(run) - a - b > 2}
+
+
 def _code(letter: str) -> int:
     return ord(letter) - 96 if "a" <= letter <= "z" else 27
 
@@ -95,20 +108,22 @@ class ToxicityModel:
         """The distinct words of a text, in lower case, after restoration."""
         text = text.lower()
         tokens = set(text.split())
-        spelled = {x.replace(" ", "").rstrip(ENDS) for x in SPELLED.findall(f" {' '.join(text.split())} ")} if " " in text or "\n" in text else set()
+        runs = {x.replace(" ", "").rstrip(".,!?") for x in SPELLED.findall(f" {' '.join(text.split())} ")} if " " in text or "\n" in text else set()
         stretched = STRETCHED.search(text) is not None
-        plain, disguised = set(), set(spelled)
+        plain, disguised = set(), set().union(*map(within_run, runs))
         for token in tokens:
             if token.isalpha():
                 word = token
             else:
                 word = token.rstrip(ENDS).lstrip(STARTS)
+                if token[-1] == "$":  # a sign at the end, or the letter s
+                    disguised.add(token.lstrip(STARTS))
                 if not word.isalpha():
                     disguised.add(word)
                     continue
             (disguised if stretched and STRETCHED.search(word) else plain).add(word)
         for word in disguised:
-            if sum(map(str.isalpha, word)) * 3 < len(word):  # numbers and rules of signs
+            if NO_WORD.fullmatch(word):
                 continue
             if word not in self.known:
                 if len(self.known) > 200_000:

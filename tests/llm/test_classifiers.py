@@ -35,3 +35,14 @@ def test_disguised_words_are_restored(spark):
     letters = toxicity.letter_model(spark.read.parquet(f"{FOLDER}/documents.parquet")).tolist()
     for word in ("th1ng", "th-i-n-g", "thiiiing", "7hing"):
         assert toxicity.restore(word, letters) == "thing"
+
+
+def test_heavily_disguised_and_spaced_words_count(spark):
+    """The texts are made up; the character model comes from the documents."""
+    letters = toxicity.letter_model(spark.read.parquet(f"{FOLDER}/documents.parquet")).tolist()
+    words = {"idiot": 9.0, "asshole": 9.0, "ass": 9.0}
+    model = toxicity.ToxicityModel(letters, -4.0, words, {toxicity.DOUBLED.sub(r"\1", w): w for w in words})
+    for text in ("1d107", "455h0l3", "i---d---i---o---t", "4$$", "you 1d10t.", "what a i d i o t", "i d i o t I say", "u r a i d i o t!", "x i d i o t"):
+        assert model.probability(text) > 0.9, text
+    for text in ("455", "4,550.00", "$$$ --- !!!", "$100", "b c d e f", "2024-10-07", "an idea"):
+        assert model.probability(text) < 0.1, text
