@@ -5,8 +5,8 @@ Most words of a corpus are repeats, so each distinct word is encoded once:
 1. split every text into words and count them (partial counts per task);
 2. encode each distinct word with the tokenizer and stage the word table;
 3. put the ids back by word position. The most frequent words, up to
-   `table_words` of them, travel to the tasks as a broadcast table. Positions
-   of rarer words stay open; those words are joined with the word table and
+   `table_words` of them and `table_bytes`, travel to the tasks as a broadcast table.
+   Positions of rarer and very long words stay open; those words are joined with the word table and
    their ids are filled in at their positions.
 
 Words are cut at white space and between a letter or digit and `. , ! % * & $ #`,
@@ -26,7 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.session import staged
@@ -39,6 +39,10 @@ WORD = re.compile(f"[{LETTER}]++(?![^{SPACE}.,!%*&$#])|[^{SPACE}]+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: Distinct chunks that a task remembers before it starts anew.
 HELD_CHUNKS = 400_000
+#: Characters that a task reads before it hands on its counts.
+HELD_CHARS = 50_000_000
+#: Bytes of a word and its ids from which on it is neither remembered nor broadcast, unless all words fit.
+LONG_WORD = 1000
 
 
 def chunks_of(text: str) -> list[str]:
@@ -62,7 +66,9 @@ class PerChunk(dict):
         self.make = make
 
     def __missing__(self, chunk: str):
-        self[chunk] = made = self.make(chunk)
+        made = self.make(chunk)
+        if len(chunk) <= LONG_WORD:
+            self[chunk] = made
         return made
 
     def of(self, text: str):
@@ -103,13 +109,14 @@ def word_table(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     def count(batches):
-        chunks = Counter()
+        chunks, read = Counter(), 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 chunks.update(chunks_of(text))
-                if len(chunks) > HELD_CHUNKS:
+                read += len(text)
+                if len(chunks) > HELD_CHUNKS or read > HELD_CHARS:
                     yield words_in(chunks)
-                    chunks = Counter()
+                    chunks, read = Counter(), 0
         yield words_in(chunks)
 
     def encode_words(batches):
@@ -124,19 +131,31 @@ def word_table(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     return staged(counted.mapInArrow(encode_words, "word string, n long, ids binary"), "bpe-words")
 
 
-def _frequent_from(words: DataFrame, table_words: int) -> int:
-    """The least count so that at most `table_words` words have it or more (0: all words fit)."""
+def left_out(words: DataFrame, table_words: int, table_bytes: int) -> Column | None:
+    """Which words stay out of a table of at most `table_words` words and `table_bytes` bytes; None if all fit.
+
+    The most frequent words go in, but none of over LONG_WORD bytes: in text without
+    spaces a word can be a whole document.
+    """
+    size = F.octet_length("word") + F.octet_length("ids")
+    short = size <= LONG_WORD
     step = F.floor(F.log2("n") * 8)
-    above, least = 0, 0
-    for row in words.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("least")).orderBy(F.desc("step")).collect():
-        above += row["words"]
-        if above > table_words:
-            return least or row["least"] * 2
+    steps = words.groupBy(step.alias("step")).agg(
+        F.count("*").alias("words"), F.sum(size).alias("bytes"), F.count_if(short).alias("short_words"),
+        F.coalesce(F.sum(F.when(short, size)), F.lit(0)).alias("short_bytes"), F.min("n").alias("least")).orderBy(F.desc("step")).collect()
+    if sum(r["words"] for r in steps) <= table_words and sum(r["bytes"] for r in steps) <= table_bytes:
+        return None
+    least = None
+    for row in steps:
+        table_words -= row["short_words"]
+        table_bytes -= row["short_bytes"]
+        if table_words < 0 or table_bytes < 0:
+            break
         least = row["least"]
-    return 0
+    return F.lit(True) if least is None else ~short | (F.col("n") < least)
 
 
-def encode(docs: DataFrame, tokenizer_json: str, table_words: int = 600_000) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_json: str, table_words: int = 600_000, table_bytes: int = 32_000_000) -> DataFrame:
     """Token ids of every text: doc_id, ids (array of int), one row per input row.
 
     Equal to the tokenizer's own encoding of the whole text without special
@@ -147,8 +166,8 @@ def encode(docs: DataFrame, tokenizer_json: str, table_words: int = 600_000) ->
     dtype = _id_type(tokenizer_json)
     hole = b"\xff" * dtype.itemsize
     words = word_table(docs, tokenizer_json)
-    least = _frequent_from(words, table_words)
-    frequent = words.where(F.col("n") >= least).select("word", "ids").toArrow()
+    rare = left_out(words, table_words, table_bytes)
+    frequent = (words if rare is None else words.where(~rare)).select("word", "ids").toArrow()
     table = docs.sparkSession.sparkContext.broadcast(
         dict(zip(frequent["word"].to_pylist(), frequent["ids"].to_pylist(), strict=True)))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -177,9 +196,9 @@ def encode(docs: DataFrame, tokenizer_json: str, table_words: int = 600_000) ->
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(slots, pa.int32()), pa.array(rare, pa.string())], ["row_key", "slot", "word"])
 
     encoded = texts.mapInArrow(put_ids, "doc_id long, row_key binary, packed binary")
-    if least:
+    if rare is not None:
         found = (texts.mapInArrow(open_words, "row_key binary, slot int, word string")
-                 .join(words.where(F.col("n") < least).select("word", "ids"), "word")
+                 .join(words.where(rare).select("word", "ids"), "word")
                  .groupBy("row_key").agg(F.collect_set(F.struct("slot", "ids")).alias("fills")))
         encoded = encoded.join(found, "row_key", "left")
     else:

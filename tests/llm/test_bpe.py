@@ -24,5 +24,19 @@ def test_equals_the_tokenizer(documents):
         assert sorted(map(str, (tuple(r) for r in got))) == sorted(map(str, expected))
 
 
+def test_broadcast_table_is_bounded_by_bytes(documents):
+    """Made-up text without spaces, where each document is a word of its own, among short words."""
+    tokenizer = Tokenizer.from_file(PATH)
+    rows = [(i, "漢字かな"[i % 4] * (i + 1) * 20 + " the thing" + " word%d" % i) for i in range(60)]
+    text = bpe.read_tokenizer(PATH)
+    words = bpe.word_table(documents(rows), text)
+    rare = bpe.left_out(words, 600_000, 5_000)
+    kept = words.where(~rare).collect()
+    assert {"the", "thing"} <= {r.word for r in kept} and sum(len(r.word.encode()) + len(r.ids) for r in kept) <= 5_000
+    assert bpe.left_out(words, 600_000, 10_000_000) is None
+    got = {r.doc_id: r.ids for r in bpe.encode(documents(rows), text, table_bytes=5_000).collect()}
+    assert got == {i: tokenizer.encode(t, add_special_tokens=False).ids for i, t in rows}
+
+
 def test_empty_table(documents):
     assert bpe.encode(documents([]), bpe.read_tokenizer(PATH)).count() == 0
