@@ -153,18 +153,19 @@ def probabilities(model: LanguageModel, texts: list[bytes]) -> np.ndarray:
     return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
 
 
-def learn_languages(docs: DataFrame, per_language: int = 400, windows: int = 4, max_languages: int = 64) -> LanguageModel | None:
-    """Train on a bounded sample: of the max_languages most frequent languages,
-    per_language documents each, `windows` short windows from each. None without labels."""
+def learn_languages(docs: DataFrame, per_language: int = 400, windows: int = 4, sample: int = 25_600) -> LanguageModel | None:
+    """Train on a bounded sample of every labelled language: per_language documents each, fewer
+    where all together would be over `sample`, and `windows` short windows from each. None without labels."""
     labelled = docs.select("doc_id", "lang").where(~held_out() & F.col("lang").isNotNull())
-    frequent = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()}
-    if not frequent:
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}
+    if not counts:
         return None
-    chosen = sample_per_class(labelled, "lang", frequent, per_language)
+    per_language = min(per_language, max(sample // len(counts), 8))
+    chosen = sample_per_class(labelled, "lang", counts, per_language)
     span = F.greatest(F.length("text") - 48, F.lit(1))
     cuts = [F.substring("text", (F.lit(1) + F.pmod(F.xxhash64("doc_id", F.lit(i)), span)).cast("int"), F.lit(48)) for i in range(windows)]
     rows = (docs.select("doc_id", "lang", "text").where(r"text rlike '\\p{L}'").join(chosen, ["doc_id", "lang"], "left_semi")
-            .select("lang", F.explode(F.array(*cuts)).alias("text")).limit(2 * len(frequent) * per_language * windows).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")]))
+            .select("lang", F.explode(F.array(*cuts)).alias("text")).limit(2 * len(counts) * per_language * windows).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")]))
     if not rows.num_rows:
         return None
     return train([t.encode() for t in rows["text"].to_pylist()], rows["lang"].to_pylist())

@@ -18,8 +18,8 @@ def sample_per_class(labelled: DataFrame, label: str, counts: dict, per_class: i
     label. A row is drawn by the hash of its id, so nothing is shuffled. The result
     is small however many rows there are, and marked for broadcasting.
     """
-    below = F.lit(0)
-    for value, count in counts.items():
-        below = F.when(F.col(label) == value, int(1_000_000 * min(1.0, per_class / count))).otherwise(below)
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < below
+    below = F.when(F.col(label).isNull(), 0)
+    for value, count in counts.items():  # one flat expression, however many labels there are
+        below = below.when(F.col(label) == value, int(1_000_000 * min(1.0, per_class / count)))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < below.otherwise(0)
     return F.broadcast(labelled.where(~held_out() & drawn).select("doc_id", label).dropDuplicates(["doc_id"]))

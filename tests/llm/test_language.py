@@ -38,3 +38,17 @@ def test_held_out_accuracy_and_odd_texts(spark, documents):
     assert [got[i].lang_pred for i in (1, 2, 3, None, 5)] == ["und", "und", "und", "en", "en"]
     assert language.learn_languages(documents([])) is None
     assert {r.language.lang_pred for r in language.identify(documents(rows), None).collect()} == {"und"}
+
+
+def test_every_labelled_language_is_learned(spark, documents):
+    """Seventy made-up languages, each with its own few letters."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for k in range(70):
+        letters = [chr(0x4E00 + 64 * k + i) for i in range(6)]
+        rows += [(100 * k + i, f"l{k:02d}", "".join(rng.choice(letters, 60))) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model = language.learn_languages(docs)
+    assert model.languages == sorted({lang for _, lang, _ in rows})
+    found = language.identify(docs, model).select("row.lang", "language.*").toPandas()
+    assert ((found.lang == found.lang_pred) & (found.score > 0.3)).mean() > 0.9
