@@ -13,13 +13,16 @@ Case and runs of white space are ignored.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Bytes of a q-gram. Passages that are too short for their edits have smaller ones.
 Q = 12
+SMALLER = (8, 4)
 #: log2 of the slots of the table that says which q-grams may be in the index.
 FILTER_BITS = 22
 
@@ -28,13 +31,17 @@ def normalise(text: str) -> bytes:
     return " ".join(text.lower().split()).encode()
 
 
-def grams(text: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the Q bytes from each position on."""
-    if len(text) < Q:
+def grams(text: np.ndarray, q: int = Q) -> np.ndarray:
+    """A 64-bit hash of the q (12, 8 or 4) bytes from each position on."""
+    if len(text) < q:
         return np.zeros(0, np.uint64)
     pairs = text[:-1] | text[1:] << np.uint64(8)
     fours = pairs[:-2] | pairs[2:] << np.uint64(16)
+    if q == 4:
+        return fours * np.uint64(0x9E3779B97F4A7C15)
     eights = fours[:-4] | fours[4:] << np.uint64(32)
+    if q == 8:
+        return eights * np.uint64(0x9E3779B97F4A7C15)
     return (eights[:-4] ^ fours[8:] * np.uint64(0xC2B2AE3D27D4EB4F)) * np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,18 +55,30 @@ class PassageIndex:
     gram: np.ndarray
     item: np.ndarray
     offset: np.ndarray
+    q: int = Q
 
     @classmethod
-    def build(cls, ids: list[int], texts: list[str], edit_rate: float) -> PassageIndex:
+    def build(cls, ids: list[int], texts: list[str], edit_rate: float, q: int = Q) -> PassageIndex:
+        """Edits are limited to those with which a passage still shares a q-gram for certain."""
         plain = [normalise(t) for t in texts]
         sizes = np.array([len(t) for t in plain], np.int64)
-        edits = np.minimum((sizes * edit_rate).astype(np.int64), np.maximum(sizes - 2 * Q, 0) // (Q + 1))
-        found = [grams(np.frombuffer(t, np.uint8).astype(np.uint64)) for t in plain]
+        edits = np.minimum((sizes * edit_rate).astype(np.int64), np.maximum(sizes - q, 0) // q)
+        found = [grams(np.frombuffer(t, np.uint8).astype(np.uint64), q) for t in plain]
         gram = np.concatenate([*found, np.zeros(0, np.uint64)])
         item = np.repeat(np.arange(len(found)), [len(g) for g in found])
         offset = np.concatenate([*(np.arange(len(g)) for g in found), np.zeros(0, np.int64)])
         order = np.argsort(gram, kind="stable")
-        return cls(ids, plain, edits, sizes - Q + 1 - edits * Q, gram[order], item[order], offset[order])
+        return cls(ids, plain, edits, sizes - q + 1 - edits * q, gram[order], item[order], offset[order], q)
+
+    @classmethod
+    def build_all(cls, ids: list[int], texts: list[str], edit_rate: float) -> list[PassageIndex]:
+        """An index for each size of q-gram; a passage is in that of the largest which allows all its edits."""
+        parts: dict[int, list[int]] = {Q: []}
+        for i, text in enumerate(texts):
+            size = len(normalise(text))
+            fit = (q for q in (Q, *SMALLER) if size < Q or q * (int(size * edit_rate) + 1) <= size)
+            parts.setdefault(next(fit, SMALLER[-1]), []).append(i)
+        return [cls.build([ids[i] for i in part], [texts[i] for i in part], edit_rate, q) for q, part in parts.items()]
 
     def maybe(self) -> np.ndarray:
         table = np.zeros(1 << FILTER_BITS, bool)
@@ -92,7 +111,7 @@ def find_passages(texts: list[bytes], index: PassageIndex, maybe: np.ndarray) ->
     """For each normalised text the passages that it holds."""
     found: list[list[dict]] = [[] for _ in texts]
     whole = np.frombuffer(b"\0".join(texts), np.uint8)
-    gram = grams(whole.astype(np.uint64))
+    gram = grams(whole.astype(np.uint64), index.q)
     at = np.flatnonzero(maybe[gram >> np.uint64(64 - FILTER_BITS)])
     first = np.searchsorted(index.gram, gram[at], "left")
     many = np.searchsorted(index.gram, gram[at], "right") - first
@@ -137,15 +156,16 @@ def passages_in(text: Column | str, benchmark: DataFrame, edit_rate: float = 0.0
     parts = []
     for number in range(slices):
         rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == number).orderBy("item_id", "text").toArrow()
-        shared = spark.sparkContext.broadcast(PassageIndex.build(rows["item_id"].to_pylist(), rows["text"].to_pylist(), edit_rate))
+        shared = spark.sparkContext.broadcast(PassageIndex.build_all(rows["item_id"].to_pylist(), rows["text"].to_pylist(), edit_rate))
 
         def search(batches, shared=shared):
-            maybe = shared.value.maybe()
+            indexes = [(index, index.maybe()) for index in shared.value]
             for text in batches:
                 found = []
                 for start in range(0, len(text), 200):
                     texts = [normalise(t or "") for t in text.slice(start, 200).to_pylist()]
-                    found += find_passages(texts, shared.value, maybe)
+                    parts = [find_passages(texts, index, maybe) for index, maybe in indexes]
+                    found += [list(chain.from_iterable(held)) for held in zip(*parts, strict=True)]
                 yield pa.array(found, pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("passage", pa.string())])))
 
         kind = "array<struct<item_id:long,edits:int,passage:string>>"

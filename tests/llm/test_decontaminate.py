@@ -28,10 +28,10 @@ def test_equals_brute_force(spark, documents):
         texts.append(words(rng.randrange(30)) + rng.choice([" ", "\n", ""]) + (text.upper() if k % 5 == 0 else text.replace(" ", "  ")) + " " + words(20))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     expected = set()
-    index = dc.PassageIndex.build([i for i, _ in items], [t or "" for _, t in items], 0.05)
     for doc_id, text in enumerate(texts):
-        for (item_id, passage), edits in zip(items, index.edits, strict=True):
+        for item_id, passage in items:
             plain = dc.normalise(passage or "")
+            edits = len(plain) // 20
             if item_id is not None and len(plain) >= dc.Q and plain_distance(plain, dc.normalise(text or "")) <= edits:
                 expected.add((doc_id, item_id))
     docs = documents(enumerate(texts))
@@ -42,3 +42,21 @@ def test_equals_brute_force(spark, documents):
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {d for d, _ in expected}
     assert kept.columns == docs.columns
     assert dc.drop_contaminated(docs, benchmark.where("false")).count() == len(texts)
+
+
+def test_short_passages_have_their_whole_budget(spark, documents):
+    """Made-up passages of each length up to 80 bytes, with as many spread edits as 5 % allow, and one more."""
+    rng = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    items = [(size, "".join(rng.choices(letters, k=size))) for size in range(12, 81)]
+    texts = []
+    for more in (0, 1):
+        for size, passage in items:
+            edits = size // 20 + more
+            changed = list(passage)
+            for k in range(edits):
+                changed[(k + 1) * size // (edits + 1)] = "#"
+            texts.append((1000 * more + size, "before " + "".join(changed) + " after"))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = documents(texts).select("doc_id", dc.passages_in("text", benchmark).alias("found")).collect()
+    assert {(r.doc_id, x.item_id, x.edits) for r in found for x in r.found} == {(size, size, size // 20) for size, _ in items}
