@@ -20,8 +20,14 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter and those in no language that the network knows."""
-    found = language.identify(docs, language.learn_languages(docs))
+    """Drop documents without a letter and those in no language that the network knows.
+
+    Where no document has a language to learn from, all with a letter stay.
+    """
+    model = language.learn_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     known = (F.col("language.lang_pred") != language.UNDETERMINED) & (F.col("language.score") >= LEAST_LANGUAGE_SCORE)
     return found.where(known).select("row.*")
 
