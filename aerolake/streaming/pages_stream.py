@@ -83,7 +83,8 @@ def run_page_stream(spark: SparkSession, landing: str, stations: DataFrame, stor
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    pages = reader.parquet(landing)
+    # A file source refuses a plain path that names a file, but takes a pattern; this one matches `landing` alone.
+    pages = reader.parquet(f"{landing[:-1]}[{landing[-1]}]")
     q = (pages.writeStream.foreachBatch(PageStreamLoader(spark, root, stations, store, availability_root))
          .option("checkpointLocation", f"{root}/_checkpoint")
          .trigger(availableNow=True).start())

@@ -11,7 +11,7 @@ from aerolake.sources import pages as PG
 from aerolake.sources import tables as TB
 from aerolake.sources.store import observation_store
 from aerolake.streaming import pages_stream as PS
-from conftest import canon
+from comparing import canon
 
 
 def _rows(df, cols=("variable", "fecha", "id_est", "val")):

@@ -72,3 +72,9 @@ def test_forecast_type_cascade_again_removes_nothing(spark, sf01, tmp_path):
     assert forecasts.cascade_delete_forecast_type_from(spark, sf01, root=str(tmp_path)).count() == left
     kept = plain_table(spark, f"{tmp_path}/forecast_types", spark.read.parquet(types)).read()
     assert {r.id for r in kept.collect()} == {r.id for r in spark.read.parquet(types).collect()} - {5.0}
+
+
+@pytest.mark.parametrize("stored_as", ["file", "folder"])
+def test_stream_reads_a_file_or_a_folder(spark, odd, parts, scratch, stored_as):
+    folder = {"file": odd, "folder": parts}[stored_as]
+    assert PS.page_stream_load_from(spark, folder, scratch).count() == load.insert_if_absent_from(spark, folder).count() > 0
