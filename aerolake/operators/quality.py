@@ -77,14 +77,14 @@ def duplicate_top10(obs: DataFrame, k: int = 10) -> DataFrame:
 
 
 def dedup_keep_first(obs: DataFrame) -> DataFrame:
-    """One row per natural key: the lowest id, null ids last.
+    """One row per natural key: the lowest id, null ids last; of rows with the same id, the lowest val, nulls first.
 
-    A min over a struct is a partial aggregate: repeats collapse map-side,
-    and no sort of whole groups is needed.
+    Two hash aggregates, each of which merges repeats before its shuffle; nothing is sorted.
     """
-    best = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "val"))
-    g = obs.groupBy(*NATURAL_KEY).agg(best.alias("b"))
-    return g.select(F.col("b.id").alias("id"), "fecha", F.col("b.val").alias("val"), "id_est", "variable")
+    same = obs.groupBy(*NATURAL_KEY, "id").agg(F.min("val").alias("least"), F.bool_or(F.col("val").isNull()).alias("empty"))
+    same = same.withColumn("val", F.when(~F.col("empty"), F.col("least")))
+    g = same.groupBy(*NATURAL_KEY).agg(F.min("id").alias("id"), F.min_by("val", F.coalesce("id", F.lit(2**63 - 1))).alias("val"))
+    return g.select("id", "fecha", "val", "id_est", "variable")
 
 
 def key_check(obs: DataFrame, stations: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def orphan_report_from(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_orphans_from(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Rewrite the store without orphan rows (new version, then swap).
+    """Remove orphan rows; partitions without one keep their files.
 
     The removed row count per variable is written beside the store.
     """
@@ -163,14 +163,15 @@ def drop_orphans_from(spark: SparkSession, folder: str, root: str | None = None)
     store = observation_store(spark, f"{root}/measurements", base=obs)
     current = store.read()
     removed_per_variable(current, st).write.mode("overwrite").parquet(f"{root}/removed_per_variable")
-    return store.replace(drop_orphans(current, st)).select(*OBS_COLUMNS)
+    orphans = with_known_station(current, st).where(~F.col("known") & F.col("id_est").isNotNull())
+    return store.rewrite(orphans, lambda rows: drop_orphans(rows, st)).select(*OBS_COLUMNS)
 
 
 def cascade_delete_from(spark: SparkSession, folder: str, removed: list[str] | None = None,
                         root: str | None = None) -> DataFrame:
     """Remove stations (default: retired ones) and, by cascade, their rows.
 
-    Both tables are written to new versions, then swapped in.
+    Partitions without a row of theirs keep their files.
     """
     from aerolake.sources.store import plain_table
     root = root or run_folder(spark, "cascade_delete_station")
@@ -179,8 +180,8 @@ def cascade_delete_from(spark: SparkSession, folder: str, removed: list[str] | N
             else retired_codes(st))
     stations_t = plain_table(spark, f"{root}/stations", st)
     store = observation_store(spark, f"{root}/measurements", base=obs)
-    kept = cascade_delete(store.read(), gone)
-    new_obs = store.replace(kept)
+    fallen = store.read().join(bounded_broadcast(gone.distinct()), F.col("id_est") == F.col("sid"), "left_semi")
+    new_obs = store.rewrite(fallen, lambda rows: cascade_delete(rows, gone))
     stations_t.replace(st.join(bounded_broadcast(gone.distinct()), st.id == F.col("sid"), "left_anti"))
     return new_obs.select(*OBS_COLUMNS)
 
@@ -196,7 +197,7 @@ def duplicate_top10_from(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_keep_first_from(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     root = root or run_folder(spark, "dedup_keep_first")
     store = observation_store(spark, f"{root}/measurements", base=TB.measurements(spark, folder))
-    return store.replace(dedup_keep_first(store.read())).select(*OBS_COLUMNS)
+    return store.rewrite(duplicate_report(store.read()), dedup_keep_first).select(*OBS_COLUMNS)
 
 
 def key_check_from(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,15 +5,16 @@ a key (order: fetched_at, page_id, row_no, col_no) is inserted when the store
 lacks the key; every other ok cell is a duplicate; rejected cells keep their
 reason and go to a quarantine table. Stored rows are never changed.
 
-Physical plan of the decision: the cells are joined with the distinct store
-keys and ranked with a window, both keyed by (variable, fecha, id_est, _g),
-so one shuffle of the cells serves both. `_g` is 0 for ok cells and a hash of
-the cell position for rejected ones, which spreads cells without a usable key
-(bad dates have a null fecha) instead of piling them on one task.
+The stored keys become bitmaps, one bit an hour, so a century of a variable at a
+station takes about 100 KB. They are small enough to send to every task, where the
+cells of stored keys drop out without a shuffle. Only cells that the store lacks
+are compared with each other, by an aggregate that keeps the first arrival of each
+key before and after the shuffle: a page that is fetched over and over makes no
+key heavy.
 
 Jobs stage the cells of a run as a table first (lineage cut, survives lost
-executors), then read back the few (variable, year) pairs they touch to prune
-the store before the anti-join.
+executors), then read back the few (variable, year) partitions they touch to prune
+the store before the comparison.
 """
 
 from __future__ import annotations
@@ -21,16 +22,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions import cells as C
 from aerolake.functions.timeparse import floor_hours_between
+from aerolake.operators.ids import IdCounter
 from aerolake.operators.params import ts
-from aerolake.session import finished, run_folder
+from aerolake.session import finished, run_folder, staged
 from aerolake.sources import pages as PG
 from aerolake.sources import tables as TB
-from aerolake.sources.store import VersionedTable, observation_store
+from aerolake.sources.store import VersionedTable, observation_store, partitions_of
+from aerolake.sources.tables import bounded_broadcast
 
 KEY = ["variable", "fecha", "id_est"]
 ARRIVAL = ["fetched_at", "page_id", "row_no", "col_no"]
@@ -39,100 +42,124 @@ DUPLICATE = "duplicate"
 OUTCOMES = [INSERTED, DUPLICATE, "not_recorded", "bad_date", "bad_hour", "bad_value", "unknown_station",
             "unknown_variable"]
 
+EPOCH = datetime(1970, 1, 1)
+#: Hours in a word of a bitmap, and words in a bitmap (almost a year).
+WORD, WORDS = 64, 128
 
-def decide(cells: DataFrame, target: DataFrame, position: list[str] = ARRIVAL[1:],
-           order: list[str] = ARRIVAL) -> DataFrame:
-    """Final outcome of every cell against the target store.
 
-    cells needs KEY, `outcome` ('ok' for loadable cells) and the columns of
-    `position` (a unique cell position) and `order` (arrival order).
+def hour_number(fecha: Column) -> Column:
+    """Whole hours since 1970, rounded down."""
+    return floor_hours_between(ts(EPOCH), fecha)
+
+
+def stored_hours(obs: DataFrame) -> DataFrame:
+    """Bitmaps of the whole hours at which each series has a row: variable, id_est, block, hours (map of words)."""
+    hour = hour_number(F.col("fecha"))
+    whole = F.col("id_est").isNotNull() & (F.timestamp_add("HOUR", hour, ts(EPOCH)) == F.col("fecha"))
+    bit = F.expr(f"shiftleft(1L, int(pmod(hour, {WORD})))")
+    words = (obs.where(whole).select("variable", "id_est", hour.alias("hour"))
+             .groupBy("variable", "id_est", F.floor(F.col("hour") / WORD).alias("word")).agg(F.bit_or(bit).alias("bits")))
+    return words.groupBy("variable", "id_est", F.floor(F.col("word") / WORDS).alias("block")).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.pmod("word", F.lit(WORDS)).alias("word"), "bits"))).alias("hours"))
+
+
+def mark_stored(rows: DataFrame, obs: DataFrame) -> DataFrame:
+    """The rows with `stored`: whether obs has their (variable, fecha, id_est). `fecha` of the rows is a whole hour or null."""
+    hours = bounded_broadcast(staged(stored_hours(obs), "stored-hours"), max_rows=50_000)
+    rows = rows.withColumn("_hour", hour_number(F.col("fecha"))).withColumn("block", F.floor(F.col("_hour") / (WORD * WORDS)))
+    word = F.element_at("hours", F.pmod(F.floor(F.col("_hour") / WORD), F.lit(WORDS)))
+    bit = F.getbit(word, F.pmod("_hour", F.lit(WORD)).cast("int"))
+    found = rows.join(hours, ["variable", "id_est", "block"], "left")
+    return found.withColumn("stored", F.coalesce(bit == 1, F.lit(False))).drop("_hour", "block", "hours")
+
+
+def first_arrivals(cells: DataFrame, target: DataFrame, order: list[str] = ARRIVAL) -> DataFrame:
+    """The cells to insert: of every key that the target store lacks, the first ok cell in the given order.
+
+    Returns KEY, the columns of `order`, and val.
     """
-    ok = F.col("outcome") == C.OK
-    g = F.when(ok, F.lit(0)).otherwise(F.xxhash64(*position))
-    c = cells.withColumn("_g", g)
-    existing = (target.where(F.col("id_est").isNotNull() & F.col("fecha").isNotNull())
-                .select(*KEY).withColumn("_g", F.lit(0).cast("long")).distinct()
-                .withColumn("_in_store", F.lit(True)))
-    j = c.join(existing, KEY + ["_g"], "left")
-    w = Window.partitionBy(*KEY, "_g").orderBy(*order)
-    first = F.row_number().over(w) == 1
-    final = (F.when(~ok, F.col("outcome"))
-             .when(F.col("_in_store").isNotNull(), F.lit(DUPLICATE))
-             .when(first, F.lit(INSERTED))
-             .otherwise(F.lit(DUPLICATE)))
-    return j.withColumn("outcome", final).drop("_g", "_in_store")
-
-
-def touched_pairs(staged: DataFrame) -> list[tuple[str, int]]:
-    """(variable, year) pairs of the loadable cells: at most variables x years."""
-    rows = (staged.where((F.col("outcome") == C.OK))
-            .select("variable", F.year("fecha").alias("y")).distinct().collect())
-    return [(r.variable, r.y) for r in rows]
-
-
-def prune(store: VersionedTable, pairs: list[tuple[str, int]]) -> DataFrame:
-    """The store restricted to the touched (variable, year) pairs: partition
-    pruning on the store's folders, row-group skipping on a snapshot base."""
-    if not pairs:
-        return store.read(rows=F.lit(False))
-    by_var: dict[str, list[int]] = {}
-    for v, y in pairs:
-        by_var.setdefault(v, []).append(y)
-    rows = parts = None
-    for v, years in by_var.items():
-        lo, hi = min(years), max(years)
-        r = (F.col("variable") == F.lit(v)) & F.col("fecha").between(
-            ts(datetime(lo, 1, 1)), ts(datetime(hi, 12, 31, 23, 59, 59)))
-        p = (F.col("variable") == F.lit(v)) & F.col("year").isin(sorted(set(years)))
-        rows = r if rows is None else (rows | r)
-        parts = p if parts is None else (parts | p)
-    return store.read(rows=rows, partitions=parts)
+    loadable = cells.where(F.col("outcome") == C.OK).select(*KEY, *order, "val")
+    new = mark_stored(loadable, target).where(~F.col("stored"))
+    return new.groupBy(*KEY).agg(F.min(F.struct(*order, "val")).alias("first")).select(*KEY, "first.*")
 
 
 @dataclass
 class LoadResult:
-    outcomes: DataFrame  # every cell with its final outcome
-    inserted: DataFrame  # rows appended to the store
+    cells: DataFrame  # every cell as it was read, 'ok' if it could be loaded
+    inserted: DataFrame  # the cells appended to the store, with their ids
+    position: list[str]  # columns that tell cells apart
 
     def added(self) -> DataFrame:
         return self.inserted.select("variable", "fecha", "id_est", "val")
 
+    def outcomes(self) -> DataFrame:
+        """Every cell with its final outcome: an ok cell was inserted or is a duplicate."""
+        first = self.inserted.select(*self.position, F.lit(True).alias("_first"))
+        ok = F.when(F.col("_first"), INSERTED).otherwise(DUPLICATE)
+        outcome = F.when(F.col("outcome") == C.OK, ok).otherwise(F.col("outcome"))
+        return self.cells.join(first, self.position, "left").withColumn("outcome", outcome).drop("_first")
+
+    def counts(self, keys: list[str], names: list[str]) -> DataFrame:
+        """One row per key group of cells; one count column per outcome (0 when absent) and total.
+
+        Loadable cells count as duplicates, and each inserted one turns one of them into an insert: no join is needed."""
+        every = self.cells.select(*keys, F.when(F.col("outcome") == C.OK, DUPLICATE).otherwise(F.col("outcome")).alias("outcome"), F.lit(1).alias("n"))
+        turned = self.inserted.select(*keys, F.inline(F.array(F.struct(F.lit(INSERTED).alias("outcome"), F.lit(1).alias("n")),
+                                                              F.struct(F.lit(DUPLICATE).alias("outcome"), F.lit(-1).alias("n")))))
+        sums = [F.coalesce(F.sum(F.when(F.col("outcome") == o, F.col("n"))), F.lit(0)).cast("bigint").alias(o) for o in names]
+        return every.unionByName(turned).groupBy(*keys).agg(*sums, F.sum("n").cast("bigint").alias("total"))
+
 
 def load_cells(spark: SparkSession, cells: DataFrame, store: VersionedTable, root: str,
-               quarantine: bool = True, resume: bool = False) -> LoadResult:
-    """Stage cells, decide outcomes against the store, append inserted rows,
-    quarantine rejected cells. Rerunning with the same cells appends nothing.
+               quarantine: str | None = None, resume: bool = False, position: list[str] = ARRIVAL[1:],
+               order: list[str] = ARRIVAL) -> LoadResult:
+    """Stage cells, append those to insert with new ids, quarantine rejected ones.
+    Rerunning with the same cells appends nothing.
 
-    `root` is the folder of this load alone; a rerun replaces its outcomes and
+    `root` is the folder of this load alone; a rerun replaces its cells and
     its quarantine. With `resume`, a load that was stopped after its decision
     keeps it: the result is that of one uninterrupted run, and rows that already
-    reached the store are not appended again."""
-    out_path = f"{root}/outcomes"
-    resumed = resume and finished(spark, out_path)
+    reached the store are not appended again. Rejected cells go to the folder
+    `quarantine`, by default one below `root`."""
+    cells_path = f"{root}/cells"
+    first_path = f"{cells_path}/_inserted"  # within the cells, so that new cells drop it
+    resumed = resume and finished(spark, first_path)
     if not resumed:
-        stage = f"{root}/staged_cells"
-        cells.write.mode("overwrite").parquet(stage)
-        staged = spark.read.parquet(stage)
-        decided = decide(staged, prune(store, touched_pairs(staged)))
-        decided.write.mode("overwrite").parquet(out_path)
-    outcomes = spark.read.parquet(out_path)
-    inserted = outcomes.where(F.col("outcome") == INSERTED)
+        cells.write.mode("overwrite").parquet(cells_path)
+        found = spark.read.parquet(cells_path)
+        target = store.read(partitions_of(found.where(F.col("outcome") == C.OK)))
+        first_arrivals(found, target, order).withColumn("_row", F.monotonically_increasing_id()).write.mode("overwrite").parquet(first_path)
+    found = spark.read.parquet(cells_path)
+    inserted = _with_ids(spark.read.parquet(first_path), store, f"{first_path}/_first_ids", root)
     missing = inserted
     if resumed:
-        pairs = touched_pairs(inserted.withColumn("outcome", F.lit(C.OK)))
-        missing = inserted.join(prune(store, pairs).select(*KEY).distinct(), KEY, "left_anti")
-    store.append(missing.select(F.lit(None).cast("bigint").alias("id"), "fecha", "val", "id_est", "variable"))
-    if quarantine:
-        rejected = outcomes.where(~F.col("outcome").isin(INSERTED, DUPLICATE))
-        rejected.write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/quarantine")
-    return LoadResult(outcomes, inserted)
+        missing = mark_stored(inserted, store.read(partitions_of(inserted))).where(~F.col("stored"))
+    store.append(missing)
+    found.where(F.col("outcome") != C.OK).write.mode("overwrite").partitionBy("outcome").parquet(quarantine or f"{root}/quarantine")
+    return LoadResult(found, inserted, position)
+
 
+def _with_ids(rows: DataFrame, store: VersionedTable, record: str, load: str) -> DataFrame:
+    """Give every row an id of its variable. `_row` numbers the rows of each task that wrote them.
 
-def outcome_counts(outcomes: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
-    """One row per key group; one count column per outcome (0 when absent) and total."""
-    counts = [F.sum((F.col("outcome") == F.lit(o)).cast("long")).alias(o) for o in names]
-    g = outcomes.groupBy(*keys).agg(*counts, F.count(F.lit(1)).alias("total"))
-    return g.select(*keys, *[F.col(o).cast("bigint") for o in names], F.col("total").cast("bigint"))
+    The tasks' rows follow each other in a block of ids, the same for all variables.
+    The first ids are written to `record`, inside the written rows: a load that goes on finds its block there.
+    """
+    spark = rows.sparkSession
+    # The row number has the task in its upper bits and the place within the task in the lower 33.
+    task = F.shiftright("_row", 33).cast("int")
+    tasks = rows.groupBy(task.alias("_task")).agg(F.min("_row").alias("first"), F.max("_row").alias("last")).orderBy("_task").collect()
+    starts, size = [], 0
+    for number, first, last in tasks:
+        starts.append((number, size - first))
+        size += last - first + 1
+    if not finished(spark, record):
+        variables = [r.variable for r in rows.select("variable").distinct().collect()]
+        first_ids = IdCounter(store).reserve(variables, size, load)
+        spark.createDataFrame(list(first_ids.items()), "variable string, _first long").coalesce(1).write.mode("overwrite").parquet(record)
+    numbered = rows.withColumn("_task", task).join(F.broadcast(spark.createDataFrame(starts, "_task int, _start long")), "_task")
+    numbered = numbered.join(F.broadcast(spark.read.parquet(record)), "variable")
+    return numbered.withColumn("id", F.col("_first") + F.col("_start") + F.col("_row")).drop("_task", "_start", "_first", "_row")
 
 
 def all_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,12 +181,12 @@ def insert_if_absent_from(spark: SparkSession, folder: str, root: str | None = N
 
 def load_outcomes_from(spark: SparkSession, folder: str) -> DataFrame:
     res = _load_all(spark, folder, "load_outcomes")
-    return res.outcomes.select("page_id", "row_no", "col_no", "variable", "fecha", "id_est", "outcome")
+    return res.outcomes().select("page_id", "row_no", "col_no", "variable", "fecha", "id_est", "outcome")
 
 
 def load_stats_from(spark: SparkSession, folder: str) -> DataFrame:
     res = _load_all(spark, folder, "load_stats")
-    return outcome_counts(res.outcomes, ["variable"], OUTCOMES)
+    return res.counts(["variable"], OUTCOMES)
 
 
 def late_arrivals_from(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +218,7 @@ def monthly_page_load(spark: SparkSession, pages: DataFrame, stations: DataFrame
     sel = pages_of_months(pages, month_frame(spark, [(year, month)]))
     res = load_cells(spark, PG.page_cells(sel, stations), store, root)
     names = [o for o in OUTCOMES if o != "unknown_variable"]
-    counts = outcome_counts(res.outcomes.where(F.col("variable").isNotNull()), ["variable"], names)
+    counts = res.counts(["variable"], names).where(F.col("variable").isNotNull())
     have = PG.page_keys(sel).where(F.col("variable").isNotNull()).select("variable").distinct()
     j = have.join(counts, "variable", "left")
     return j.select("variable", *[F.coalesce(F.col(o), F.lit(0)).cast("bigint").alias(o) for o in names],
@@ -263,10 +290,8 @@ def year_backfill(spark: SparkSession, pages: DataFrame, stations: DataFrame, st
     sel = pages_of_months(pages, month_frame(spark, grid))
     run = f"{root}/loads/years-{from_year}-{to_year}-{latest_fetch(pages):%Y%m%d%H%M%S%f}"
     res = load_cells(spark, PG.page_cells(sel, stations), store, run, resume=True)
-    per_page = res.outcomes.groupBy("page_id").agg(
-        F.sum((F.col("outcome") == INSERTED).cast("long")).alias("inserted"),
-        F.sum((F.col("outcome") == DUPLICATE).cast("long")).alias("duplicate"),
-        F.sum((~F.col("outcome").isin(INSERTED, DUPLICATE)).cast("long")).alias("rejected"))
+    rejected = F.col("total") - F.col("inserted") - F.col("duplicate")
+    per_page = res.counts(["page_id"], [INSERTED, DUPLICATE]).withColumn("rejected", rejected)
     pk = PG.page_keys(sel).where("valid").select("page_id", "year", "month", "variable")
     summary = (pk.join(per_page, "page_id", "left").groupBy("year", "month", "variable")
                .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)

@@ -65,9 +65,11 @@ def table_repair_from(spark: SparkSession, folder: str, policy: str = "report",
     root = root or run_folder(spark, "table_repair")
     store = observation_store(spark, f"{root}/measurements", base=obs)
     current = store.read()
-    summary, repaired = table_repair(current, st, policy)
-    summary.write.mode("overwrite").parquet(f"{root}/repair_summary")
-    store.replace(repaired)
+    table_repair(current, st, policy)[0].write.mode("overwrite").parquet(f"{root}/repair_summary")
+    repeated = Q.duplicate_report(current).select("variable", "fecha")
+    faulty = Q.with_known_station(current, st).where((~F.col("known") & F.col("id_est").isNotNull()) | F.col("id").isNull())
+    IDS.fill_missing_ids(store, faulty.select("variable", "fecha").unionByName(repeated),
+                         lambda rows: Q.dedup_keep_first(Q.drop_orphans(rows, st)))
     return spark.read.parquet(f"{root}/repair_summary")
 
 

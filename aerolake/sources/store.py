@@ -1,12 +1,16 @@
 """Versioned Parquet tables: appends, and rewrites that swap in atomically.
 
-A table lives under one root folder. Version folders `v00000000`, `v00000001`,
-... hold data; a commit log (`_commits`, small JSON files written by Spark
-jobs, which publish their files only at job commit) names the versions. The
-current version is the highest committed one. A rewrite writes a complete new
-version folder and only then commits it, so readers of the old version are
-never disturbed, a failed rewrite leaves the table as it was, and nothing is
-ever overwritten while it is read.
+A table lives under one root folder. Each version has a folder of data, and a
+commit log (`_commits`, small JSON files written by Spark jobs, which publish
+their files only at job commit) names them. A rewrite writes a new folder and
+only then commits it, so readers of the old version are never disturbed, a
+stopped rewrite leaves the table as it was, and nothing is overwritten while it
+is read.
+
+A commit names the partitions that it replaces, or none if it replaces all. The
+table holds the rows of every version whose partition no later one replaced: a
+repair writes only the partitions that it changes, and the files of all others
+stay as they are.
 
 Version 0 may sit on top of a read-only base table (for example a store
 snapshot delivered elsewhere): reads return base ∪ rows appended at the root.
@@ -15,6 +19,9 @@ snapshot delivered elsewhere): reads return base ∪ rows appended at the root.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +37,47 @@ OBS_SCHEMA = T.StructType([
 OBS_COLUMNS = [f.name for f in OBS_SCHEMA.fields]
 OBS_PARTITIONS = ["variable", "year"]
 
-_COMMIT_SCHEMA = "version int, kind string, committed_at timestamp"
+_COMMIT_SCHEMA = "version int, folder string, replaced array<struct<variable: string, year: int>>, committed_at timestamp"
+
+#: A partition of the observations store: variable and year.
+Partition = tuple[str, int]
+
+
+def year_of(fecha: Column) -> Column:
+    """The year that an observation is stored under; rows without a time lie under year 0."""
+    return F.coalesce(F.year(fecha), F.lit(0)).cast("int")
+
+
+def partitions_of(obs: DataFrame) -> list[Partition]:
+    """Partitions that hold the given rows: at most variables x years."""
+    return [tuple(r) for r in obs.select("variable", year_of(F.col("fecha"))).distinct().collect()]
+
+
+def within(partitions: list[Partition], year: Column) -> Column:
+    """Whether a row lies in one of the partitions; reaches scans as a filter on partition columns."""
+    years: dict[str, list[int]] = {}
+    for variable, y in partitions:
+        years.setdefault(variable, []).append(y)
+    found = F.lit(False)
+    for variable, ys in sorted(years.items(), key=str):
+        found = found | (F.col("variable").eqNullSafe(F.lit(variable)) & year.isin(sorted(ys)))
+    return found
+
+
+def _time_range(partitions: list[Partition]) -> Column:
+    """The time span of the partitions, which scans of a table without partition columns can use."""
+    years = [y for _, y in partitions]
+    if not years or min(years) < 1:
+        return F.lit(True)
+    first, after = (F.lit(_dt.datetime(y, 1, 1)).cast("timestamp_ntz") for y in (min(years), min(max(years), 9998) + 1))
+    return (F.col("fecha") >= first) & ((F.col("fecha") < after) if max(years) < 9999 else F.lit(True))
+
+
+@dataclass
+class Version:
+    number: int
+    folder: str
+    replaced: list[Partition] | None  # none: all
 
 
 class VersionedTable:
@@ -46,108 +93,115 @@ class VersionedTable:
     def _log_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def current_version(self) -> int:
+    def versions(self) -> list[Version]:
+        """The versions that the table is read from, oldest first: the last full one and those since."""
         try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log_path())
-            v = log.agg(F.max("version")).first()[0]
+            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log_path()).collect()
         except Exception as e:  # no log yet: a new table
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return 0
-            raise
-        return 0 if v is None else int(v)
-
-    def _commit(self, version: int, kind: str) -> None:
-        row = [(version, kind, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
+            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+                raise
+            log = []
+        found = [Version(0, "v00000000", None)]
+        for r in sorted(log, key=lambda r: r.version):
+            version = Version(r.version, r.folder, None if r.replaced is None else [tuple(p) for p in r.replaced])
+            found = [version] if version.replaced is None else [*found, version]
+        return found
+
+    def _publish(self, df: DataFrame, replaced: list[Partition] | None) -> DataFrame:
+        """Write df as a new version, then commit it."""
+        number = self.versions()[-1].number + 1
+        folder = f"v{number:08d}-{uuid.uuid4().hex[:8]}"  # a stopped attempt leaves a folder that no commit names
+        self._write(df, f"{self.root}/{folder}", "errorifexists")
+        row = [(number, folder, replaced, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._log_path())
+        return self.read()
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v{version:08d}"
-
-    # -- reads and writes ---------------------------------------------------
-    def _data_schema(self) -> T.StructType | None:
-        if self.schema is None:
-            return None
-        fields = list(self.schema.fields)
-        if "year" in self.partition_by and "year" not in self.schema.fieldNames():
-            fields.append(T.StructField("year", T.IntegerType()))
-        return T.StructType(fields)
-
-    def _read_version(self, version: int, partitions=None) -> DataFrame | None:
-        path = self.version_path(version)
+    # -- reads --------------------------------------------------------------
+    def _read_folder(self, folder: str) -> DataFrame | None:
+        """The rows of a version with their partition columns; none if nothing was written yet."""
+        reader = self.spark.read
+        if self.schema is not None:
+            fields = list(self.schema.fields)
+            if "year" in self.partition_by:
+                fields.append(T.StructField("year", T.IntegerType()))
+            reader = reader.schema(T.StructType(fields))
         try:
-            schema = self._data_schema()
-            reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-            df = reader.parquet(path)
+            df = reader.parquet(f"{self.root}/{folder}")
             df.schema  # resolve now so a missing folder is noticed here
-            if partitions is not None and self.partition_by:
-                df = df.where(partitions)
         except Exception as e:
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
                 return None
             raise
-        if self.schema is None:
-            # Base columns keep their positions; added columns follow in stored order.
-            first = [c for c in (self.base.columns if self.base is not None else []) if c in df.columns]
-            rest = [c for c in df.columns if c not in first and c not in self.partition_by]
-            tail = [c for c in self.partition_by if c not in first]
-            return df.select(*first, *rest, *tail)
-        return df.select(*self.schema.fieldNames())
-
-    def read(self, rows: "Column | None" = None, partitions: "Column | None" = None) -> DataFrame:
-        """Current contents; `rows` filters every part, `partitions` (over the
-        partition columns, e.g. variable and year) prunes the version folders
-        before their partition columns are projected away."""
-        v = self.current_version()
-        own = self._read_version(v, partitions)
-        if rows is not None:
-            own = own.where(rows) if own is not None else None
-            if v == 0 and self.base is not None:
-                return self._with_base(own, rows)
-        if v == 0 and self.base is not None:
-            return self._with_base(own, None)
-        if own is None:
+        if self.schema is not None:
+            return df
+        # Base columns keep their positions; added columns follow in stored order.
+        first = [c for c in (self.base.columns if self.base is not None else []) if c in df.columns]
+        rest = [c for c in df.columns if c not in first and c not in self.partition_by]
+        return df.select(*first, *rest, *[c for c in self.partition_by if c not in first])
+
+    def read(self, partitions: list[Partition] | None = None) -> DataFrame:
+        """Current contents, or those of some partitions of the observations store."""
+        return self._contents(partitions, with_base=True)
+
+    def added(self) -> DataFrame:
+        """Rows of the current contents that do not come from the base table."""
+        return self._contents(None, with_base=False)
+
+    def _contents(self, partitions: list[Partition] | None, with_base: bool) -> DataFrame:
+        versions = self.versions()
+        parts = [(self._read_folder(v.folder), F.col("year"), v) for v in versions]
+        if versions[0].number == 0 and self.base is not None and with_base:
+            names = self.schema.fieldNames() if self.schema is not None else self.base.columns
+            parts.insert(0, (self.base.select(*names), year_of(F.col("fecha")), versions[0]))
+        out = None
+        for df, year, version in parts:
+            if df is None:
+                continue
+            later = [p for v in versions if v.number > version.number for p in v.replaced]
+            if later:
+                df = df.where(~within(later, year))
+            if partitions is not None:
+                df = df.where(within(partitions, year) & _time_range(partitions))
+            if self.schema is not None:
+                df = df.select(*self.schema.fieldNames())
+            out = df if out is None else out.unionByName(df)
+        if out is None:
             if self.schema is None:
                 raise ValueError(f"empty table without a schema: {self.root}")
             return self.spark.createDataFrame([], self.schema)
-        return own
-
-    def _with_base(self, own, rows):
-        names = self.schema.fieldNames() if self.schema is not None else self.base.columns
-        base = self.base.select(*names)
-        if rows is not None:
-            base = base.where(rows)
-        return base if own is None else base.unionByName(own)
-
-    def _prepare(self, df: DataFrame) -> DataFrame:
-        if self.schema is None:
-            return df
-        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        if "year" in self.partition_by and "year" not in self.schema.fieldNames():
-            out = out.withColumn("year", F.year("fecha").cast("int"))
         return out
 
+    # -- writes -------------------------------------------------------------
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
-        w = self._prepare(df)
+        if self.schema is not None:
+            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        if "year" in self.partition_by:
+            df = df.withColumn("year", year_of(F.col("fecha")))
         if self.partition_by:
             # Rebalancing brings small partitions together and splits large ones,
             # so files are few, and no task writes a whole large partition.
-            w.hint("rebalance", *[F.col(c) for c in self.partition_by]).write.mode(mode).partitionBy(*self.partition_by).parquet(path)
+            df.hint("rebalance", *[F.col(c) for c in self.partition_by]).write.mode(mode).partitionBy(*self.partition_by).parquet(path)
         else:
-            w.write.mode(mode).parquet(path)
+            df.write.mode(mode).parquet(path)
 
     def append(self, df: DataFrame) -> None:
         """Add rows to the current version (files appear at job commit)."""
-        self._write(df, self.version_path(self.current_version()), "append")
+        self._write(df, f"{self.root}/{self.versions()[-1].folder}", "append")
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Write df as a new version, then swap it in; returns the new contents.
 
         df may read the current version: that folder is left untouched.
         """
-        nxt = self.current_version() + 1
-        self._write(df, self.version_path(nxt), "errorifexists")
-        self._commit(nxt, "rewrite")
-        return self.read()
+        return self._publish(df, None)
+
+    def rewrite(self, changed: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Write anew only the partitions that hold a row of `changed`; returns the new contents.
+
+        `change` gets the rows of those partitions and returns what they shall hold.
+        """
+        touched = partitions_of(changed)
+        return self._publish(change(self.read(touched)), touched) if touched else self.read()
 
 
 def observation_store(spark: SparkSession, root: str, base: DataFrame | None = None) -> VersionedTable:

@@ -16,7 +16,7 @@ from aerolake.functions import cells as C
 from aerolake.functions import registry as R
 from aerolake.functions import timeparse as TP
 from aerolake.functions.routing import ROUTE_ORDER, base_name, route_by_name
-from aerolake.plans.load import DUPLICATE, INSERTED, decide
+from aerolake.plans.load import DUPLICATE, INSERTED, LoadResult, load_cells
 from aerolake.session import run_folder
 from aerolake.sources import tables as TB
 from aerolake.sources.pages import UNKNOWN_STATION, UNKNOWN_VARIABLE
@@ -24,6 +24,8 @@ from aerolake.sources.store import VersionedTable, observation_store
 from aerolake.sources.tables import bounded_broadcast
 
 PREAMBLE_LINES = 11
+#: Position and order of lines.
+LINE = ["file_path", "line_no"]
 DAY_FIRST = "D/M"
 MONTH_FIRST = "M/D"
 KINDS = {"cont": "contaminantes_{year}.csv", "met": "meteorología_{year}.csv"}
@@ -104,24 +106,19 @@ def line_cells(lines: DataFrame, stations: DataFrame) -> DataFrame:
                     C.cell_value(F.col("raw_val")).alias("val"), outcome.alias("outcome"))
 
 
-def yearly_file_load(spark: SparkSession, lines: DataFrame, stations: DataFrame, store: VersionedTable,
-                     root: str) -> DataFrame:
+def load_lines(spark: SparkSession, lines: DataFrame, stations: DataFrame, store: VersionedTable, root: str,
+               resume: bool = False, quarantine: str | None = None) -> LoadResult:
     """Insert-if-absent of yearly lines, first line by (file_path, line_no)
     winning; rejected lines go to a quarantine table with their reason."""
-    from aerolake.plans.load import prune, touched_pairs
-    stage = f"{root}/staged_lines"
-    line_cells(lines, stations).write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    target = prune(store, touched_pairs(staged))
-    decided = decide(staged, target, position=["file_path", "line_no"], order=["file_path", "line_no"])
-    decided = decided.withColumn("val", F.when(F.col("outcome").isin(INSERTED, DUPLICATE), F.col("val")))
-    decided.write.mode("overwrite").parquet(f"{root}/outcomes")
-    out = spark.read.parquet(f"{root}/outcomes")
-    store.append(out.where(F.col("outcome") == INSERTED)
-                 .select(F.lit(None).cast("bigint").alias("id"), "fecha", "val", "id_est", "variable"))
-    out.where(~F.col("outcome").isin(INSERTED, DUPLICATE)).write.mode("overwrite").partitionBy("outcome") \
-        .parquet(f"{root}/quarantine")
-    return out.select("file_path", "line_no", "variable", "id_est", "fecha", "val", "outcome")
+    return load_cells(spark, line_cells(lines, stations), store, root, quarantine, resume, position=LINE, order=LINE)
+
+
+def yearly_file_load(spark: SparkSession, lines: DataFrame, stations: DataFrame, store: VersionedTable,
+                     root: str) -> DataFrame:
+    """Load the lines; returns each with its outcome, and its value if it is in the store now."""
+    out = load_lines(spark, lines, stations, store, root).outcomes()
+    val = F.when(F.col("outcome").isin(INSERTED, DUPLICATE), F.col("val")).alias("val")
+    return out.select("file_path", "line_no", "variable", "id_est", "fecha", val, "outcome")
 
 
 def route_variable_from(spark: SparkSession, folder: str) -> DataFrame:

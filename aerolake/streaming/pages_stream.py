@@ -93,10 +93,7 @@ def run_page_stream(spark: SparkSession, landing: str, stations: DataFrame, stor
 
 def added_rows(store) -> DataFrame:
     """Rows the stream appended (the store's own part above its base)."""
-    own = store._read_version(store.current_version())
-    if own is None:
-        return store.spark.createDataFrame([], "variable string, fecha timestamp_ntz, id_est string, val float")
-    return own.select("variable", "fecha", "id_est", "val")
+    return store.added().select("variable", "fecha", "id_est", "val")
 
 
 def availability_table(spark: SparkSession, availability_root: str) -> DataFrame:

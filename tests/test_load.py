@@ -30,7 +30,7 @@ def test_insert_if_absent_laws(spark, odd, scratch):
     assert added.select("variable", "fecha", "id_est").distinct().count() == n_added
     assert added.join(obs, ["variable", "fecha", "id_est"], "left_semi").count() == 0
     # every cell has one outcome; inserted cells are exactly the added rows
-    out = first.outcomes
+    out = first.outcomes()
     assert out.count() == cells.count()
     assert out.where("outcome = 'inserted'").count() == n_added
     # a rerun of the same batch appends nothing

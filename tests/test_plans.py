@@ -29,13 +29,9 @@ def test_ids_need_no_single_partition(spark, sf01):
     assert "SinglePartition" not in p
 
 
-def test_insert_decision_shares_one_shuffle_of_cells(spark, sf01):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        cells = PG.page_cells(TB.hourly_pages(spark, sf01), TB.stations(spark, sf01))
-        p = plan(L.decide(cells, TB.measurements(spark, sf01)))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # one exchange for the cells side, one for the store keys; the window reuses it
-    keyed = [line for line in p.splitlines() if "Exchange hashpartitioning(variable" in line]
-    assert len(keyed) == 2, p
+def test_insert_decision_shuffles_first_arrivals_only(spark, sf01, tmp_path):
+    PG.page_cells(TB.hourly_pages(spark, sf01), TB.stations(spark, sf01)).write.parquet(str(tmp_path / "cells"))
+    p = plan(L.first_arrivals(spark.read.parquet(str(tmp_path / "cells")), TB.measurements(spark, sf01)))
+    assert "SortMergeJoin" not in p and "Window" not in p and "collect_" not in p
+    # Stored keys drop out before the one shuffle, and a partial aggregate shrinks what is left.
+    assert p.count("Exchange hashpartitioning") == 1 and p.count("partial_min") == 1, p
