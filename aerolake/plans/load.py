@@ -22,7 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions import cells as C
@@ -79,8 +79,12 @@ def first_arrivals(cells: DataFrame, target: DataFrame, order: list[str] = ARRIV
     Returns KEY, the columns of `order`, and val.
     """
     loadable = cells.where(F.col("outcome") == C.OK).select(*KEY, *order, "val")
-    new = mark_stored(loadable, target).where(~F.col("stored"))
-    return new.groupBy(*KEY).agg(F.min(F.struct(*order, "val")).alias("first")).select(*KEY, "first.*")
+    return first_per_key(mark_stored(loadable, target).where(~F.col("stored")), order)
+
+
+def first_per_key(cells: DataFrame, order: list[str]) -> DataFrame:
+    """The first cell of every key: KEY, the columns of `order`, and val."""
+    return cells.groupBy(*KEY).agg(F.min(F.struct(*order, "val")).alias("first")).select(*KEY, "first.*")
 
 
 @dataclass
@@ -172,6 +176,12 @@ def _load_all(spark: SparkSession, folder: str, job: str, root: str | None = Non
     return load_cells(spark, all_cells(spark, folder), store, f"{root}/loads/all")
 
 
+def missing_from_store(spark: SparkSession, folder: str) -> DataFrame:
+    """What a load of every saved page would add to the store: KEY and val. Nothing is added."""
+    found = staged(all_cells(spark, folder).where(F.col("outcome") == C.OK).select(*KEY, *ARRIVAL, "val", "outcome"), "loadable-cells")
+    return staged(first_arrivals(found, TB.measurements(spark, folder)).select(*KEY, "val"), "missing-from-store")
+
+
 # -- queries over one load of every saved page --------------------------------
 
 def insert_if_absent_from(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -355,28 +365,31 @@ def previous_month_from(spark: SparkSession, folder: str) -> DataFrame:
 def refetch_revisions(cells: DataFrame) -> DataFrame:
     """How repeated fetches of a month changed each (variable, fecha, station).
 
-    Pre-aggregated per (key, page) first (repeated rows collapse map-side), so
-    the per-key window and aggregate see one row per fetch: at most the number
-    of fetches of a month, never growing with the data.
+    Rows of a page collapse first. All further steps are aggregates with a few numbers for each key,
+    so that a month that is fetched all the time makes no key heavy: distinct values are
+    counted only where the least differs from the greatest.
     """
     c = cells.where(F.col("variable").isNotNull() & F.col("fecha").isNotNull())
-    per_page = c.groupBy(*KEY, "page_id", "fetched_at").agg(
-        F.max((F.col("outcome") == C.OK).cast("int")).alias("any_ok"),
-        F.max((F.col("outcome") == C.NOT_RECORDED).cast("int")).alias("any_nr"),
-        F.collect_set(F.when(F.col("outcome") == C.OK, F.col("val"))).alias("vals"))
-    w = Window.partitionBy(*KEY)
-    first_ok = F.min(F.when(F.col("any_ok") == 1, F.struct("fetched_at", "page_id"))).over(w)
-    p = per_page.withColumn("first_ok", first_ok)
-    before = (F.col("any_nr") == 1) & (F.col("first_ok").isNull() |
-                                       (F.struct("fetched_at", "page_id") < F.col("first_ok")))
-    g = p.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n_fetches"),
-        F.first("first_ok", ignorenulls=True).alias("first_ok"),
-        F.sum(before.cast("long")).alias("n_not_recorded_before"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("vals")))).alias("n_values"))
-    return g.where(F.col("n_fetches") >= 2).select(
-        *KEY, F.col("n_fetches").cast("bigint"), F.col("first_ok.fetched_at").alias("first_value_at"),
-        F.col("n_not_recorded_before").cast("bigint"), F.col("n_values").cast("bigint"))
+    value = F.when(F.col("outcome") == C.OK, F.col("val"))
+    per_page = staged(c.groupBy(*KEY, "page_id", "fetched_at").agg(
+        F.min(value).alias("least"), F.max(value).alias("most"),
+        F.max(F.col("outcome") == C.NOT_RECORDED).alias("empty")), "fetches")
+    at = F.struct("fetched_at", "page_id")
+    g = per_page.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n_fetches"), F.min(F.when(F.col("least").isNotNull(), at)).alias("first_ok"),
+        F.min("least").alias("least"), F.max("most").alias("most")).where("n_fetches >= 2")
+    g = staged(g.select([F.col(k).alias(f"_{k}") for k in KEY] + ["n_fetches", "first_ok", "least", "most"]), "fetched-keys")
+    same = (F.col("variable") == F.col("_variable")) & (F.col("fecha") == F.col("_fecha")) & F.col("id_est").eqNullSafe(F.col("_id_est"))
+    before = per_page.where("empty").join(g.select(*[f"_{k}" for k in KEY], "first_ok"), same).where(
+        F.col("first_ok").isNull() | (at < F.col("first_ok"))).groupBy(*KEY).agg(F.count(F.lit(1)).alias("before"))
+    changed = c.where(F.col("outcome") == C.OK).join(g.where("least <> most").select(*[f"_{k}" for k in KEY]), same)
+    values = changed.select(*KEY, "val").distinct().groupBy(*KEY).agg(F.count(F.lit(1)).alias("values"))
+    counts = before.withColumn("values", F.lit(0)).unionByName(values.select(*KEY, F.lit(0).alias("before"), "values"))
+    counts = counts.groupBy(*KEY).agg(F.sum("before").alias("before"), F.sum("values").alias("values"))
+    n_values = F.when(F.col("values") > 0, F.col("values")).otherwise(F.col("least").isNotNull().cast("int"))
+    return g.join(counts, same, "left").select(
+        *[F.col(f"_{k}").alias(k) for k in KEY], F.col("n_fetches").cast("bigint"), F.col("first_ok.fetched_at").alias("first_value_at"),
+        F.coalesce("before", F.lit(0)).cast("bigint").alias("n_not_recorded_before"), n_values.cast("bigint").alias("n_values"))
 
 
 def refetch_revisions_from(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Compares results of Spark and DuckDB, whatever their row order and number types."""
 
+import datetime
+
 TABLES = ["stations", "forecast_types", "measurements", "hourly_pages", "yearly_lines", "forecasts"]
 
 
@@ -34,6 +36,8 @@ def canon(df):
             return v.to_pydatetime().replace(tzinfo=None)
         if hasattr(v, "isoformat") and hasattr(v, "hour"):
             return v.replace(tzinfo=None)
+        if isinstance(v, datetime.date):
+            return datetime.datetime(v.year, v.month, v.day)
         return v
 
     rows = [tuple(cell(x) for x in r) for r in df.itertuples(index=False, name=None)]
