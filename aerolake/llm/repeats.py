@@ -2,9 +2,11 @@
 
 Every byte covered by a string of `length` bytes that also starts anywhere else is
 removed. To share the work, each such string is known by an anchor: the 32 bytes in
-it whose hash is smallest, which are the same wherever the string occurs. Anchors
-that occur once are dropped. The others bring the strings that they anchor, as one
-text, to the task of their hash, where all occurrences of a repeated string meet.
+it whose hash is smallest, which are the same wherever the string occurs. Shorter
+strings have anchors too, and a string can only repeat if the anchors of all shorter
+ones in it do: text without such strings stays where it is. The rest travels, as one
+text for the strings in a row that share an anchor, to the task of the anchor's hash,
+where all occurrences of a repeated string meet.
 
 A task builds the suffix array of those texts by induced sorting: suffixes are
 classified as smaller or larger than the next one, the leftmost smaller ones are
@@ -16,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from aerolake.session import staged
 
 GRAM = 32
 BASE = 0x9E3779B97F4A7C15
+#: Bytes of the shorter strings whose anchors are counted.
+SHORT = 112
 #: log2 of the bits that say which anchors may repeat.
 FILTER_BITS = 27
 #: Bytes of text around anchors that share a suffix array.
@@ -87,6 +91,28 @@ def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return least[first], first, np.append(change, len(least)) - 1 + length, np.bincount(run) > 1
 
 
+def candidates(text: np.ndarray, length: int, may_repeat) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """As anchors(), but without the strings in which the anchor of a shorter string occurs once only.
+
+    may_repeat says which of some hashes may occur several times. What is left of an anchor's strings can fall into parts.
+    """
+    hashes, first, end, several = anchors(text, length)
+    if not len(hashes):
+        return hashes, first, end, several
+    short = min(SHORT, length)
+    least, begin, after, _ = anchors(text, short)
+    single = np.append(0, np.cumsum(np.repeat(~may_repeat(least), after - short + 1 - begin)))
+    starts = np.arange(len(text) - length + 1)
+    alive = single[starts + length - short + 1] == single[starts]
+    own = np.repeat(np.arange(len(hashes)), end - length + 1 - first)
+    edge = np.append(True, (own[1:] != own[:-1]) | (alive[1:] != alive[:-1]))
+    begin = np.flatnonzero(edge)
+    last = np.append(begin[1:], len(own)) - 1
+    keep = alive[begin]
+    own = own[begin[keep]]
+    return hashes[own], begin[keep], last[keep] + length, several[own]
+
+
 def _append(array: np.ndarray, heads: np.ndarray, suffixes: np.ndarray, char: np.ndarray, step: int) -> None:
     """Put suffixes into their characters' buckets, in order, from the heads on."""
     order = np.argsort(char, kind="stable")
@@ -175,7 +201,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 def repeated_bytes(texts: list[bytes], places: np.ndarray, copies: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Which bytes of the joined texts lie in a string that also starts elsewhere, and where each text starts.
 
-    places numbers the first byte of each text in the corpus; copies says how often the text occurs there.
+    places has a number for each text that tells them apart; copies says how often the text occurs in the corpus.
     """
     joined = np.frombuffer(b"\0".join([*texts, b""]), np.uint8)
     sizes = np.array([len(t) for t in texts])
@@ -188,7 +214,7 @@ def repeated_bytes(texts: list[bytes], places: np.ndarray, copies: np.ndarray, l
     if len(array):
         digest = _hashes(joined, length, array)
         runs = np.flatnonzero(np.append(True, digest[1:] != digest[:-1]))
-        place = places[own] + (array - starts[own]).astype(np.uint64)
+        place = _mixed(places[own]) + (array - starts[own]).astype(np.uint64)
         several = (np.minimum.reduceat(place, runs) != np.maximum.reduceat(place, runs)) | (np.maximum.reduceat(copies[own], runs) > 1)
         begin = array[np.repeat(several, np.diff(np.append(runs, len(array))))]
         np.add.at(covered, begin, 1)
@@ -201,6 +227,33 @@ def _spans(marked: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate([[0], marked.astype(np.int8), [0]]))).reshape(-1, 2)
 
 
+class SlotFilter:
+    """Which 64-bit hashes may be in a set, by a bit for their first FILTER_BITS bits."""
+
+    def __init__(self, hashes: DataFrame):
+        """`hashes` has one column of longs; no more than the bits come to the driver."""
+        slot = F.shiftrightunsigned(hashes.columns[0], 64 - FILTER_BITS)
+        buckets = hashes.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toArrow()
+        bits = np.zeros((1 << FILTER_BITS - 15) * 4096 + 4096, np.uint8)  # a bucket has 32768 bits; bucket b holds slots 32768 (b - 1) + 1 on
+        for bucket, packed in zip(buckets["bucket"].to_pylist(), buckets["bits"].to_pylist(), strict=True):
+            bits[bucket * 4096:(bucket + 1) * 4096] = np.frombuffer(packed, np.uint8)
+        self.shared = hashes.sparkSession.sparkContext.broadcast(bits)
+
+    @staticmethod
+    def test(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        slots = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+        bucket = np.where(slots > 0, 1 + (slots - 1) // 32768, 0)
+        bit = np.where(slots > 0, (slots - 1) % 32768, 0)
+        return (bits[bucket * 4096 + bit // 8] >> (bit % 8).astype(np.uint8) & 1).astype(bool)
+
+
+def _mark(key: int, start: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """A hash for a candidate at a place in the corpus."""
+    place = np.uint64(key * BASE % 2**64) + start.astype(np.uint64)
+    return _mixed(_mixed(place) ^ anchor)
+
+
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """Spans of documents that lie in repeated strings: row_key, start, end (in bytes; they may overlap).
 
@@ -212,63 +265,60 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         for batch in batches:
             found = []
             for text in batch.column("text").to_pylist():
-                hashes, _, _, several = anchors(np.frombuffer(text, np.uint8), length)
-                found += [hashes, hashes[several]]
+                if len(text) >= length:
+                    hashes, _, _, several = anchors(np.frombuffer(text, np.uint8), min(SHORT, length))
+                    found += [hashes, hashes[several]]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64))], ["anchor"])
 
-    slot = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    repeated = rows.select("text").mapInArrow(only_hashes, "anchor long").groupBy("anchor").count().where("count > 1").select(slot.alias("slot"))
-    buckets = (repeated.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))).toArrow()
-    bits = np.zeros((1 << FILTER_BITS - 15) * 4096 + 4096, np.uint8)  # a bucket has 32768 bits; bucket b holds slots 32768 (b - 1) + 1 on
-    for bucket, packed in zip(buckets["bucket"].to_pylist(), buckets["bits"].to_pylist(), strict=True):
-        bits[bucket * 4096:(bucket + 1) * 4096] = np.frombuffer(packed, np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    repeated = SlotFilter(rows.select("text").mapInArrow(only_hashes, "anchor long").groupBy("anchor").count().where("count > 1").select("anchor")).shared
+
+    def candidates_of(batch):
+        """Anchor, start, end and `several` of each candidate text in a batch, with its row's key and text."""
+        for key, text in zip(batch.column("row_key").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            found = candidates(np.frombuffer(text, np.uint8), length, lambda hashes: SlotFilter.test(repeated.value, hashes))
+            yield key, text, found
 
-    def around_anchors(batches):
+    def places(batches):
         for batch in batches:
-            places: dict[tuple, tuple[list, list]] = {}  # copies in the same batch travel as one text
-            for key, text in zip(batch.column("row_key").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                hashes, first, end, several = anchors(np.frombuffer(text, np.uint8), length)
-                slots = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                bucket = np.where(slots > 0, 1 + (slots - 1) // 32768, 0)
-                bit = np.where(slots > 0, (slots - 1) % 32768, 0)
-                maybe = (shared.value[bucket * 4096 + bit // 8] >> (bit % 8).astype(np.uint8) & 1).astype(bool)
-                for anchor, a, b, again in zip(hashes[maybe].view(np.int64).tolist(), first[maybe].tolist(), end[maybe].tolist(), several[maybe].tolist(), strict=True):
-                    keys, starts = places.setdefault((anchor, text[a:b], again), ([], []))
+            same: dict[tuple, tuple[list, list, int]] = {}  # copies in the same batch travel as one row
+            for key, text, found in candidates_of(batch):
+                marks = _mark(key, found[1], found[0])
+                for anchor, a, b, again, mark in zip(found[0].view(np.int64).tolist(), *(x.tolist() for x in found[1:]), marks.view(np.int64).tolist(), strict=True):
+                    keys, starts, _ = same.setdefault((anchor, xxhash.xxh3_64_intdigest(text[a:b]) - 2**63, b - a, again), ([], [], mark))
                     keys.append(key)
                     starts.append(a)
-            found, texts, again = zip(*places, strict=True) if places else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array([k for k, _ in places.values()], pa.list_(pa.int64())), pa.array([s for _, s in places.values()], pa.list_(pa.int64())),
-                                              pa.array(texts, pa.binary()), pa.array(again, pa.bool_())], ["anchor", "row_keys", "starts", "around", "several"])
+            columns = [*zip(*same, strict=True)] if same else [()] * 4
+            columns += [*zip(*same.values(), strict=True)] if same else [()] * 3
+            longs = pa.list_(pa.int64())
+            types = pa.int64(), pa.int64(), pa.int64(), pa.bool_(), longs, longs, pa.int64()
+            names = ["anchor", "digest", "size", "several", "row_keys", "starts", "mark"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+
+    found = staged(rows.mapInArrow(places, "anchor long, digest long, size long, several boolean, row_keys array<long>, starts array<long>, mark long"), "candidates")
+    kinds = found.groupBy("anchor", "digest").agg(F.first("size").alias("size"), F.sum(F.size("row_keys")).alias("copies"),
+                                                  F.bool_or("several").alias("several"), F.min("mark").alias("mark"))
+    mixed = kinds.groupBy("anchor").agg((F.bool_or("several") | (F.count(F.lit(1)) > 1)).alias("mixed"))
+    kinds = staged(kinds.join(mixed, "anchor").where("mixed or copies > 1").drop("several"), "different-candidates")
+    chosen = SlotFilter(kinds.where("mixed").select("mark")).shared
+
+    def texts(batches):
+        for batch in batches:
+            anchor, marks, around = [], [], []
+            for key, text, (hashes, first, end, _) in candidates_of(batch):
+                own = _mark(key, first, hashes)
+                wanted = SlotFilter.test(chosen.value, own)
+                anchor.append(hashes[wanted].view(np.int64))
+                marks.append(own[wanted].view(np.int64))
+                around += [text[a:b] for a, b in zip(first[wanted].tolist(), end[wanted].tolist(), strict=True)]
+            none = np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*anchor, none])), pa.array(np.concatenate([*marks, none])), pa.array(around, pa.binary())], ["anchor", "mark", "around"])
 
     def spans(table: pa.Table) -> pa.RecordBatch:
-        keys, starts = pc.list_flatten(table["row_keys"]).to_numpy(), pc.list_flatten(table["starts"]).to_numpy()
-        texts = table["around"].to_pylist()
-        anchor = table["anchor"].to_numpy()
-        new = np.array([True] + [a != b for a, b in zip(texts[1:], texts, strict=False)])
-        new[1:] |= anchor[1:] != anchor[:-1]
-        group, firsts = np.repeat(np.cumsum(new) - 1, pc.list_value_length(table["starts"]).to_numpy()), np.flatnonzero(new)
-        place = keys.astype(np.uint64) * np.uint64(BASE) + starts.astype(np.uint64)  # rows lie far apart
-        order = np.lexsort((place, group))
-        other = np.append(True, (place[order][1:] != place[order][:-1]) | (group[order][1:] != group[order][:-1]))
-        copies, sizes = np.bincount(group[order][other]), np.array([len(texts[i]) for i in firsts])
-        # Where all texts of an anchor are equal, they are repeats as a whole, or there is only one.
-        change = np.append(True, anchor[firsts][1:] != anchor[firsts][:-1])
-        alone = change & np.append(change[1:], True) & ~table["several"].to_numpy()[firsts]
-        equal, mixed = np.flatnonzero(alone & (copies > 1)), np.flatnonzero(~alone)
-        found = [np.stack([equal, 0 * equal, sizes[equal]], axis=1)]
-        if len(mixed):
-            marked, at = repeated_bytes([texts[i] for i in firsts[mixed]], place[np.searchsorted(group, mixed)], copies[mixed], length)
-            runs = _spans(marked)
-            own = np.searchsorted(at, runs[:, 0], "right") - 1
-            found.append(np.stack([mixed[own], runs[:, 0] - at[own], runs[:, 1] - at[own]], axis=1))
-        runs = np.concatenate(found)
-        runs = runs[np.argsort(runs[:, 0], kind="stable")]
-        low, high = np.searchsorted(runs[:, 0], group, "left"), np.searchsorted(runs[:, 0], group, "right")
-        row = np.repeat(np.arange(len(group)), high - low)
-        run = np.repeat(low - np.cumsum(high - low) + high - low, high - low) + np.arange(len(row))
-        span = runs[run, 1:] + starts[row][:, None]
-        return pa.RecordBatch.from_arrays([pa.array(keys[row]), pa.array(span[:, 0]), pa.array(span[:, 1])], ["row_key", "start", "end"])
+        marked, at = repeated_bytes(table["around"].to_pylist(), table["mark"].to_numpy().view(np.uint64), table["copies"].to_numpy(), length)
+        runs = _spans(marked)
+        own = np.searchsorted(at, runs[:, 0], "right") - 1
+        pick = lambda name: pa.array(table[name].to_numpy()[own])
+        return pa.RecordBatch.from_arrays([pick("anchor"), pick("digest"), pa.array(runs[:, 0] - at[own]), pa.array(runs[:, 1] - at[own])], ["anchor", "digest", "from", "to"])
 
     def shards(batches):
         held, size = [], 0
@@ -284,8 +334,13 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         if sum(b.num_rows for b in held):
             yield spans(pa.Table.from_batches(held))
 
-    around = rows.mapInArrow(around_anchors, "anchor long, row_keys array<long>, starts array<long>, around binary, several boolean")
-    return around.repartition("anchor").sortWithinPartitions("anchor", "around").mapInArrow(shards, "row_key long, start long, end long")
+    # A mark that the filter lets through by chance has no partner here.
+    compared = rows.mapInArrow(texts, "anchor long, mark long, around binary").join(kinds.where("mixed").select("anchor", "digest", "mark", "copies"), ["anchor", "mark"])
+    compared = compared.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(shards, "anchor long, digest long, from long, to long")
+    equal = kinds.where("not mixed").select("anchor", "digest", F.lit(0).cast("long").alias("from"), F.col("size").alias("to"))
+    repeats = staged(compared.unionByName(equal), "repeated-candidates")
+    here = found.join(repeats, ["anchor", "digest"]).select("from", "to", F.inline(F.arrays_zip("row_keys", "starts")))
+    return here.select(F.col("row_keys").alias("row_key"), (F.col("starts") + F.col("from")).alias("start"), (F.col("starts") + F.col("to")).alias("end"))
 
 
 def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
