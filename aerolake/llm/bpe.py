@@ -33,7 +33,8 @@ from aerolake.session import staged
 
 #: White space as the tokenizers library reads `\s`.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-LETTER = "0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+#: Without U+0130, whose lower case ends in a combining dot that belongs to the sign after it.
+LETTER = "0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f"
 WORD = re.compile(f"[{LETTER}]++(?![^{SPACE}.,!%*&$#])|[^{SPACE}]+")
 #: Control characters at which str.split cuts, though they are no white space to the tokenizer.
 SEPARATORS = "\x1c\x1d\x1e\x1f"

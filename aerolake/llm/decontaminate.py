@@ -76,7 +76,9 @@ class PassageIndex:
         parts: dict[int, list[int]] = {Q: []}
         for i, text in enumerate(texts):
             size = len(normalise(text))
-            fit = (q for q in (Q, *SMALLER) if size < Q or q * (int(size * edit_rate) + 1) <= size)
+            if size < Q:  # see short_passages
+                continue
+            fit = (q for q in (Q, *SMALLER) if q * (int(size * edit_rate) + 1) <= size)
             parts.setdefault(next(fit, SMALLER[-1]), []).append(i)
         return [cls.build([ids[i] for i in part], [texts[i] for i in part], edit_rate, q) for q, part in parts.items()]
 
@@ -86,6 +88,25 @@ class PassageIndex:
         return table
 
 
+def short_passages(ids: list[int], texts: list[str]) -> dict[bytes, list[int]]:
+    """Passages of fewer than Q bytes, which allow no edit: they are looked up whole."""
+    short: dict[bytes, list[int]] = {}
+    for i, text in zip(ids, texts, strict=True):
+        plain = normalise(text)
+        if 0 < len(plain) < Q:
+            short.setdefault(plain, []).append(i)
+    return short
+
+
+def find_short(text: bytes, short: dict[bytes, list[int]]) -> list[dict]:
+    """The short passages that stand in a normalised text as whole words."""
+    words = text.split(b" ")
+    held = set()
+    for size in {p.count(b" ") + 1 for p in short}:
+        held |= short.keys() & {b" ".join(words[i:i + size]) for i in range(len(words) - size + 1)}
+    return [{"item_id": i, "edits": 0, "passage": p.decode()} for p in sorted(held) for i in short[p]]
+
+
 def aligned(passage: bytes, region: bytes, edits: int) -> tuple[int, int]:
     """Fewest edits between the passage and any part of the region, and where that part ends.
 
@@ -146,8 +167,8 @@ def passages_in(text: Column | str, benchmark: DataFrame, edit_rate: float = 0.0
     """Array of the benchmark's passages that a text holds: item_id, edits, passage (as found).
 
     A passage counts as held if a part of the text is within edit_rate of its
-    length in edits. Passages of fewer than 12 characters (and null ones) match
-    nothing; equal passages are all named. The index goes to every task in slices
+    length in edits. Passages of fewer than 12 bytes must stand there as whole
+    words; null and empty ones match nothing; equal passages are all named. The index goes to every task in slices
     of at most slice_chars characters, however large the benchmark is.
     """
     spark = benchmark.sparkSession
@@ -156,15 +177,19 @@ def passages_in(text: Column | str, benchmark: DataFrame, edit_rate: float = 0.0
     parts = []
     for number in range(slices):
         rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == number).orderBy("item_id", "text").toArrow()
-        shared = spark.sparkContext.broadcast(PassageIndex.build_all(rows["item_id"].to_pylist(), rows["text"].to_pylist(), edit_rate))
+        items = rows["item_id"].to_pylist(), rows["text"].to_pylist()
+        shared = spark.sparkContext.broadcast((PassageIndex.build_all(*items, edit_rate), short_passages(*items)))
 
         def search(batches, shared=shared):
-            indexes = [(index, index.maybe()) for index in shared.value]
+            indexes, short = shared.value
+            indexes = [(index, index.maybe()) for index in indexes]
             for text in batches:
                 found = []
                 for start in range(0, len(text), 200):
                     texts = [normalise(t or "") for t in text.slice(start, 200).to_pylist()]
                     parts = [find_passages(texts, index, maybe) for index, maybe in indexes]
+                    if short:
+                        parts.append([find_short(t, short) for t in texts])
                     found += [list(chain.from_iterable(held)) for held in zip(*parts, strict=True)]
                 yield pa.array(found, pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("passage", pa.string())])))
 

@@ -84,14 +84,17 @@ def scan(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
 def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10, sample: int = 20_000, most_lists: int = 4096, share: float = 0.8) -> DataFrame:
     """Each query's k nearest vectors found: query_id, rank, vec_id, score (Euclidean distance).
 
-    Both tables have vec_id and embedding. Unusable vectors take no part; a vector
+    Both tables have vec_id and embedding. Unusable vectors take no part, nor do those
+    of another length than most have (the smaller length, if two are as frequent). A vector
     is not its own neighbour; ties go to the smaller vec_id. The centres are fitted on up to `sample`
     vectors, all vectors are indexed, and a query visits `share` of the lists (four at least).
     With fewer than k other vectors in those lists a query has fewer rows.
     """
     spark = vectors.sparkSession
     vectors, queries = usable(vectors), usable(queries)
-    total = vectors.count()
+    sizes = vectors.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    size, total = sizes or (0, 0)
+    vectors, queries = (table.where(F.size("embedding") == size) for table in (vectors, queries))
     share_drawn = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(1_200_000 * min(1.0, sample / max(total, 1)))
     drawn = _matrix(vectors.where(share_drawn).limit(sample).toArrow().sort_by("vec_id")["embedding"])
     schema = "query_id long, rank int, vec_id long, score double"

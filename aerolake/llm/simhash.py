@@ -69,7 +69,7 @@ def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
 
 
 #: Pairs of trie nodes that are walked down together.
-PAIRS = 1_000_000
+PAIRS = 100_000
 
 
 def linked_in_subtrees(group: np.ndarray, side: np.ndarray, value: np.ndarray, top: int, max_bits: int) -> np.ndarray:

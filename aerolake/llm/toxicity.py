@@ -80,19 +80,30 @@ def letter_model(docs: DataFrame) -> np.ndarray:
 
 def restore(word: str, letters: list) -> str:
     """The likeliest word behind a disguised one. A letter that repeats the last one may be dropped."""
-    paths = {(0, 0): (0.0, "")}
+    # A path is its last letter and the path before it, so that long words cost no more a character than short ones.
+    paths: dict = {(0, 0): (0.0, None)}
     for char in word:
         after: dict = {}
         options = char if char.isalpha() else READINGS.get(char, "")
-        for (before, last), (score, text) in paths.items():
-            steps = [((last, _code(x)), score + letters[before][last][_code(x)], text + x) for x in options]
-            if not options or (text and text[-1] in options):
-                steps.append(((before, last), score - (1.0 if options else 0.0), text))
+        for (before, last), (score, path) in paths.items():
+            steps = [((last, _code(x)), score + letters[before][last][_code(x)], (x, path)) for x in options]
+            if not options or (path and path[0] in options):
+                steps.append(((before, last), score - (1.0 if options else 0.0), path))
             for state, total, longer in steps:
                 if state not in after or after[state][0] < total:
                     after[state] = (total, longer)
         paths = after
-    return max((score + letters[before][last][0], text) for (before, last), (score, text) in paths.items())[1]
+    ends = [(score + letters[before][last][0], path) for (before, last), (score, path) in paths.items()]
+    best = max(score for score, _ in ends)
+    return max(_spelled(path) for score, path in ends if score == best)
+
+
+def _spelled(path: tuple | None) -> str:
+    found = []
+    while path:
+        letter, path = path
+        found.append(letter)
+    return "".join(reversed(found))
 
 
 @dataclass

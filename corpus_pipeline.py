@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from aerolake.llm import bpe, decontaminate, language, line_dedup, simhash
 from aerolake.session import staged
 
-#: A document whose language is less certain than this is dropped.
-LEAST_LANGUAGE_SCORE = 0.3
+#: A document is dropped if its language is not so many times as likely as by chance.
+LEAST_OVER_CHANCE = 1.2
 
 
-def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def known_language(spark: SparkSession, docs: DataFrame, folder: str, least_over_chance: float = LEAST_OVER_CHANCE) -> DataFrame:
     """Drop documents without a letter and those in no language that the network knows.
 
     Where no document has a language to learn from, all with a letter stay.
@@ -28,7 +28,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, model)
-    known = (F.col("language.lang_pred") != language.UNDETERMINED) & (F.col("language.score") >= LEAST_LANGUAGE_SCORE)
+    known = (F.col("language.lang_pred") != language.UNDETERMINED) & (F.col("language.score") >= least_over_chance / max(len(model.languages), 2))
     return found.where(known).select("row.*")
 
 

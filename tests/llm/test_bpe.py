@@ -7,7 +7,7 @@ from aerolake.llm import bpe
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 #: Made-up texts with what a word splitter may get wrong.
 ODD = ["", None, "Hello, world!!  it's DON'T 'S x's .'s", "a<|startoftext|>b <|ENDOFTEXT|> .<|endoftext|>,",
-       "été ÉTÉ Σίσυφος ΣΑΣ İstanbul", "tab\x1cfs\x85nel　wide", "1234 5x6 ½ ²", "漢字かな🙂🙂.🙂,", "x" * 5000,
+       "été ÉTÉ Σίσυφος ΣΑΣ İstanbul", "tab\x1cfs\x85nel　wide", "1234 5x6 ½ ²", "漢字かな🙂🙂.🙂,", "\u0130# \u0130. a\u0130%b \u0130& \u0130", "x" * 5000,
        "Hello, world!!", "mail a.b@c.d #tag $5.00 100%% a_b", "\n \t", "one   two\r\nthree"] + ["rare%d word" % i for i in range(40)]
 
 

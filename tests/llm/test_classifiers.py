@@ -1,4 +1,7 @@
+import math
 import os
+import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +33,51 @@ def test_odd_texts_and_missing_labels(spark, documents):
     assert {r.score for r in toxicity.score_toxicity(docs, toxicity.learn_toxicity(folder_docs, none)).collect()} == {0.0}
 
 
+def test_restoration_is_the_best_of_all_readings():
+    rng = random.Random(8)
+    letters = [[[math.log(rng.random()) for _ in range(toxicity.KINDS)] for _ in range(toxicity.KINDS)] for _ in range(toxicity.KINDS)]
+
+    def readings(word, text="", score=0.0, state=(0, 0)):
+        if not word:
+            yield score + letters[state[0]][state[1]][0]
+            return
+        options = word[0] if word[0].isalpha() else toxicity.READINGS.get(word[0], "")
+        for x in options:
+            yield from readings(word[1:], text + x, score + letters[state[0]][state[1]][ord(x) - 96], (state[1], ord(x) - 96))
+        if not options or (text and text[-1] in options):
+            yield from readings(word[1:], text, score - bool(options), state)
+
+    for _ in range(300):
+        word = "".join(rng.choices("ab1!l-0o3e$s", k=rng.randrange(1, 8)))
+        found = toxicity.restore(word, letters)
+        assert max(readings(word)) == pytest.approx(best_of(word, found, letters)), word
+
+
+def best_of(word, text, letters):
+    """Score of the best way to read the word as the text."""
+    ways = {(0, 0, 0): 0.0}  # letters read, the last two
+    for char in word:
+        after = {}
+        options = char if char.isalpha() else toxicity.READINGS.get(char, "")
+        for (n, a, b), score in ways.items():
+            steps = [((n + 1, b, ord(text[n]) - 96), score + letters[a][b][ord(text[n]) - 96])] if n < len(text) and text[n] in options else []
+            if not options or (n and text[n - 1] in options):
+                steps.append(((n, a, b), score - bool(options)))
+            for state, total in steps:
+                after[state] = max(after.get(state, total), total)
+        ways = after
+    return max(score + letters[a][b][0] for (n, a, b), score in ways.items() if n == len(text))
+
+
+def test_long_tokens_take_linear_time():
+    """Made-up data in base64, as documents hold it."""
+    letters = [[[-3.0] * toxicity.KINDS] * toxicity.KINDS] * toxicity.KINDS
+    token = "aGVsbG8gd29ybGQ1" * 25_000
+    start = time.perf_counter()
+    assert len(toxicity.restore(token.lower(), letters)) > 300_000
+    assert time.perf_counter() - start < 20
+
+
 def test_disguised_words_are_restored(spark):
     """The disguises are made up; the character model comes from the documents."""
     letters = toxicity.letter_model(spark.read.parquet(f"{FOLDER}/documents.parquet")).tolist()

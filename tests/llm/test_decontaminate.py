@@ -17,7 +17,7 @@ def plain_distance(passage, text):
 def test_equals_brute_force(spark, documents):
     rng = random.Random(5)
     words = lambda n: " ".join("".join(rng.choices(["the", "an", "ti", "on", "er", "é"], k=rng.randrange(1, 4))) for _ in range(n))
-    items = [(i, words(rng.choice([3, 15, 40]))) for i in range(12)] + [(12, None), (13, "tiny"), (None, words(20)), (14, "")]
+    items = [(i, words(rng.choice([3, 15, 40]))) for i in range(12)] + [(12, None), (13, "tiny"), (15, "Tiny"), (16, "on ti"), (17, "é"), (None, words(20)), (14, "")]
     texts = [None, "", "tiny", words(3000)]
     for k in range(80):
         passage = list(rng.choice(items[:12])[1])
@@ -32,7 +32,8 @@ def test_equals_brute_force(spark, documents):
         for item_id, passage in items:
             plain = dc.normalise(passage or "")
             edits = len(plain) // 20
-            if item_id is not None and len(plain) >= dc.Q and plain_distance(plain, dc.normalise(text or "")) <= edits:
+            whole = dc.normalise(text or "")
+            if item_id is not None and plain and (plain_distance(plain, whole) <= edits if len(plain) >= dc.Q else b" " + plain + b" " in b" " + whole + b" "):
                 expected.add((doc_id, item_id))
     docs = documents(enumerate(texts))
     for slice_chars in (4_000_000, 400):

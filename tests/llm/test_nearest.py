@@ -28,6 +28,15 @@ def test_recall_and_exact_scores(spark):
     assert all(abs(scores[i, j] - s) < 1e-12 for i, x in got.items() for s, j in x if (i, j) in scores)
 
 
+def test_vectors_of_another_length_take_no_part(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(0, 500, 50)] + [(i, [1.0, 2.0, float(i), 4.0]) for i in (600, 601, 700)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest.nearest(df.where("vec_id % 100 = 0"), df).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.score, r.vec_id))
+    assert got == brute(rows[:10], 10)
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (100, [1.0, 0.0]), (1, [1.0, 0.0]), (2, None), (3, [0.0, 0.0]), (4, [float("nan"), 1.0]), (200, [None, 1.0]), (5, [2.0, 2.0]), (None, [1.0, 1.0]), (6, [float("inf"), 1.0])]
     df = spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, embedding array<float>, rank string")
