@@ -38,8 +38,9 @@ LETTER = "0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f"
 WORD = re.compile(f"[{LETTER}]++(?![^{SPACE}.,!%*&$#])|[^{SPACE}]+")
 #: Control characters at which str.split cuts, though they are no white space to the tokenizer.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-#: Distinct chunks that a task remembers before it starts anew.
+#: Distinct chunks that a task counts, and whose ids it remembers, before it starts anew.
 HELD_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 100_000
 #: Characters that a task reads before it hands on its counts.
 HELD_CHARS = 50_000_000
 #: Bytes of a word and its ids from which on it is neither remembered nor broadcast, unless all words fit.
@@ -73,7 +74,7 @@ class PerChunk(dict):
         return made
 
     def of(self, text: str):
-        if len(self) > HELD_CHUNKS:
+        if len(self) > REMEMBERED_CHUNKS:
             self.clear()
         return map(self.__getitem__, chunks_of(text))
 
@@ -104,7 +105,8 @@ def word_table(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
     def words_in(chunks: Counter) -> pa.RecordBatch:
         counts: dict[str, int] = {}
-        for chunk, n in chunks.items():
+        while chunks:  # frees each chunk as its words are counted
+            chunk, n = chunks.popitem()
             for word in WORD.findall(chunk):
                 counts[word] = counts.get(word, 0) + n
         return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])

@@ -19,6 +19,18 @@ from aerolake.session import staged
 LEAST_OVER_CHANCE = 1.2
 
 
+#: Rows that a Python step gets at once. Documents can be long, and their texts are held several times over.
+ROWS_AT_ONCE = 1000
+
+
+def _few_at_once(stage):
+    """The stage, with a session setting that keeps batches of documents small."""
+    def limited(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+        return stage(spark, docs, folder)
+    return limited
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str, least_over_chance: float = LEAST_OVER_CHANCE) -> DataFrame:
     """Drop documents without a letter and those in no language that the network knows.
 
@@ -55,11 +67,11 @@ def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
-    ("language", known_language),
-    ("lines", without_repeated_lines),
-    ("near duplicates", without_near_duplicates),
-    ("benchmark", without_benchmark_passages),
-    ("tokens", token_ids),
+    ("language", _few_at_once(known_language)),
+    ("lines", _few_at_once(without_repeated_lines)),
+    ("near duplicates", _few_at_once(without_near_duplicates)),
+    ("benchmark", _few_at_once(without_benchmark_passages)),
+    ("tokens", _few_at_once(token_ids)),
 ]
 
 
