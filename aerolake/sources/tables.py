@@ -19,7 +19,7 @@ def measurements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stations(spark: SparkSession, folder: str) -> DataFrame:
-    """Station dimension; the fixed-width code is right-trimmed of blank padding."""
+    """Station dimension; codes match exactly."""
     return read(spark, folder, "stations")
 
 
