@@ -12,6 +12,9 @@ table holds the rows of every version whose partition no later one replaced: a
 repair writes only the partitions that it changes, and the files of all others
 stay as they are.
 
+A rewrite can keep the rows that it replaces. They are written before the commit,
+under its name, and count only once it is made: a stopped rewrite leaves none.
+
 Version 0 may sit on top of a read-only base table (for example a store
 snapshot delivered elsewhere): reads return base ∪ rows appended at the root.
 """
@@ -23,7 +26,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,25 +96,30 @@ class VersionedTable:
     def _log_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def versions(self) -> list[Version]:
-        """The versions that the table is read from, oldest first: the last full one and those since."""
+    def _log(self) -> list[Row]:
         try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log_path()).collect()
+            return self.spark.read.schema(_COMMIT_SCHEMA).json(self._log_path()).collect()
         except Exception as e:  # no log yet: a new table
             if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
                 raise
-            log = []
+            return []
+
+    def versions(self) -> list[Version]:
+        """The versions that the table is read from, oldest first: the last full one and those since."""
+        log = self._log()
         found = [Version(0, "v00000000", None)]
         for r in sorted(log, key=lambda r: r.version):
             version = Version(r.version, r.folder, None if r.replaced is None else [tuple(p) for p in r.replaced])
             found = [version] if version.replaced is None else [*found, version]
         return found
 
-    def _publish(self, df: DataFrame, replaced: list[Partition] | None) -> DataFrame:
-        """Write df as a new version, then commit it."""
+    def _publish(self, df: DataFrame, replaced: list[Partition] | None, old_rows: DataFrame | None = None) -> DataFrame:
+        """Write df as a new version, and old_rows as the history of its commit, then commit it."""
         number = self.versions()[-1].number + 1
         folder = f"v{number:08d}-{uuid.uuid4().hex[:8]}"  # a stopped attempt leaves a folder that no commit names
         self._write(df, f"{self.root}/{folder}", "errorifexists")
+        if old_rows is not None:
+            old_rows.write.parquet(f"{self.root}/_history/version={folder}")
         row = [(number, folder, replaced, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._log_path())
         return self.read()
@@ -171,6 +179,17 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return out
 
+    def history(self, schema: str) -> DataFrame:
+        """The rows that committed rewrites kept, with the version that replaced them."""
+        committed = [r.folder for r in self._log()]
+        try:
+            kept = self.spark.read.schema(f"{schema}, version string").parquet(f"{self.root}/_history")
+        except Exception as e:
+            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+                raise
+            return self.spark.createDataFrame([], f"{schema}, version string")
+        return kept.where(F.col("version").isin(committed))
+
     # -- writes -------------------------------------------------------------
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
         if self.schema is not None:
@@ -195,13 +214,14 @@ class VersionedTable:
         """
         return self._publish(df, None)
 
-    def rewrite(self, changed: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def rewrite(self, changed: DataFrame, change: Callable[[DataFrame], DataFrame], old_rows: DataFrame | None = None) -> DataFrame:
         """Write anew only the partitions that hold a row of `changed`; returns the new contents.
 
         `change` gets the rows of those partitions and returns what they shall hold.
+        `old_rows` are kept in the table's history.
         """
         touched = partitions_of(changed)
-        return self._publish(change(self.read(touched)), touched) if touched else self.read()
+        return self._publish(change(self.read(touched)), touched, old_rows) if touched else self.read()
 
 
 def observation_store(spark: SparkSession, root: str, base: DataFrame | None = None) -> VersionedTable:
