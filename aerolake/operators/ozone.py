@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from aerolake.operators.forecasts import horizon_long
 from aerolake.operators.params import ts
+from aerolake.plans.load import known_measurements
 from aerolake.session import run_folder
 from aerolake.sources import tables as TB
 from aerolake.sources.tables import bounded_broadcast
@@ -29,15 +30,20 @@ def finite(val: Column) -> Column:
     return val.isNotNull() & ~F.isnan(val) & (F.abs(val) < float("inf"))
 
 
-def observations(obs: DataFrame) -> DataFrame:
-    """Ozone by whole hour and station: id_est, fecha, val.
+def hourly_values(obs: DataFrame, variables: list[str]) -> DataFrame:
+    """One finite value for each variable, station and whole hour: variable, id_est, fecha, val.
 
     Of several rows the one with the lowest id counts, null ids last, then the lowest val.
     """
     whole = (F.minute("fecha") == 0) & (F.second("fecha") == 0) & (F.date_format("fecha", "SSSSSS") == "000000")
-    rows = obs.where((F.col("variable") == OZONE) & F.col("id_est").isNotNull() & finite(F.col("val")) & whole)
-    same = rows.groupBy("id_est", "fecha", F.coalesce("id", F.lit(2**63 - 1)).alias("id")).agg(F.min("val").alias("val"))
-    return same.groupBy("id_est", "fecha").agg(F.min_by("val", "id").alias("val"))
+    rows = obs.where(F.col("variable").isin(variables) & F.col("id_est").isNotNull() & finite(F.col("val")) & whole)
+    same = rows.groupBy("variable", "id_est", "fecha", F.coalesce("id", F.lit(2**63 - 1)).alias("id")).agg(F.min("val").alias("val"))
+    return same.groupBy("variable", "id_est", "fecha").agg(F.min_by("val", "id").alias("val"))
+
+
+def observations(obs: DataFrame) -> DataFrame:
+    """Ozone by whole hour and station: id_est, fecha, val."""
+    return hourly_values(obs, [OZONE]).drop("variable")
 
 
 def hour_number(fecha: Column) -> Column:
@@ -158,10 +164,7 @@ def daily_max_8h_from(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_verification_from(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts against the store and what the saved pages would add to it."""
-    from aerolake.plans.load import missing_from_store
-    obs = TB.measurements(spark, folder)
-    more = missing_from_store(spark, folder).select(F.lit(None).cast("long").alias("id"), "fecha", "val", "id_est", "variable")
-    return verify_forecasts(TB.forecasts(spark, folder), TB.forecast_types(spark, folder), obs.unionByName(more))
+    return verify_forecasts(TB.forecasts(spark, folder), TB.forecast_types(spark, folder), known_measurements(spark, folder, [OZONE]))
 
 
 def day_ahead_model_from(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -166,8 +166,12 @@ def _with_ids(rows: DataFrame, store: VersionedTable, record: str, load: str) ->
     return numbered.withColumn("id", F.col("_first") + F.col("_start") + F.col("_row")).drop("_task", "_start", "_first", "_row")
 
 
-def all_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return PG.page_cells(TB.hourly_pages(spark, folder), TB.stations(spark, folder))
+def all_cells(spark: SparkSession, folder: str, variables: list[str] | None = None) -> DataFrame:
+    """Cells of every saved page, or of those of some variables."""
+    pages = TB.hourly_pages(spark, folder)
+    if variables is not None:
+        pages = pages.select("*", *PG.key_columns(F.col("url"))).where(F.col("variable").isin(variables)).select(*pages.columns)
+    return PG.page_cells(pages, TB.stations(spark, folder))
 
 
 def _load_all(spark: SparkSession, folder: str, job: str, root: str | None = None) -> LoadResult:
@@ -176,10 +180,20 @@ def _load_all(spark: SparkSession, folder: str, job: str, root: str | None = Non
     return load_cells(spark, all_cells(spark, folder), store, f"{root}/loads/all")
 
 
-def missing_from_store(spark: SparkSession, folder: str) -> DataFrame:
+def missing_from_store(spark: SparkSession, folder: str, variables: list[str] | None = None) -> DataFrame:
     """What a load of every saved page would add to the store: KEY and val. Nothing is added."""
-    found = staged(all_cells(spark, folder).where(F.col("outcome") == C.OK).select(*KEY, *ARRIVAL, "val", "outcome"), "loadable-cells")
-    return staged(first_arrivals(found, TB.measurements(spark, folder)).select(*KEY, "val"), "missing-from-store")
+    cells = all_cells(spark, folder, variables).where(F.col("outcome") == C.OK)
+    found = staged(cells.select(*KEY, *ARRIVAL, "val", "outcome"), "loadable-cells")
+    obs = TB.measurements(spark, folder)
+    if variables is not None:
+        obs = obs.where(F.col("variable").isin(variables))
+    return staged(first_arrivals(found, obs).select(*KEY, "val"), "missing-from-store")
+
+
+def known_measurements(spark: SparkSession, folder: str, variables: list[str]) -> DataFrame:
+    """The store's rows of some variables, and those that a load of every saved page would add, without ids."""
+    more = missing_from_store(spark, folder, variables).select(F.lit(None).cast("long").alias("id"), "fecha", "val", "id_est", "variable")
+    return TB.measurements(spark, folder).where(F.col("variable").isin(variables)).unionByName(more)
 
 
 # -- queries over one load of every saved page --------------------------------
