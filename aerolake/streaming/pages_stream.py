@@ -15,6 +15,8 @@ batch's own folder of counts is written anew from the decided rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,11 +72,10 @@ class PageStreamLoader:
         self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(log)
 
 
-def run_page_stream(spark: SparkSession, landing: str, stations: DataFrame, store, root: str,
-                    availability_root: str | None = None, max_files_per_trigger: int | None = None,
-                    glob: str | None = None) -> None:
-    """Process everything that has landed in `landing`, a file or a folder of
-    part files, then stop (trigger availableNow). `glob` restricts the file names read.
+def stream_pages(spark: SparkSession, landing: str, handler: Callable[[DataFrame, int], None], root: str,
+                 max_files_per_trigger: int | None = None, glob: str | None = None) -> None:
+    """Hand everything that has landed in `landing`, a file or a folder of part files,
+    to `handler` in micro-batches, then stop (trigger availableNow). `glob` restricts the file names read.
 
     Rerunning with the same `root` resumes after the last committed batch.
     """
@@ -85,12 +86,19 @@ def run_page_stream(spark: SparkSession, landing: str, stations: DataFrame, stor
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # A file source refuses a plain path that names a file, but takes a pattern; this one matches `landing` alone.
     pages = reader.parquet(f"{landing[:-1]}[{landing[-1]}]")
-    q = (pages.writeStream.foreachBatch(PageStreamLoader(spark, root, stations, store, availability_root))
+    q = (pages.writeStream.foreachBatch(handler)
          .option("checkpointLocation", f"{root}/_checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
+def run_page_stream(spark: SparkSession, landing: str, stations: DataFrame, store, root: str,
+                    availability_root: str | None = None, max_files_per_trigger: int | None = None,
+                    glob: str | None = None) -> None:
+    """Load the landed pages into the store, micro-batch by micro-batch."""
+    stream_pages(spark, landing, PageStreamLoader(spark, root, stations, store, availability_root), root, max_files_per_trigger, glob)
+
+
 def added_rows(store) -> DataFrame:
     """Rows the stream appended (the store's own part above its base)."""
     return store.added().select("variable", "fecha", "id_est", "val")
