@@ -121,15 +121,16 @@ def load_cells(spark: SparkSession, cells: DataFrame, store: VersionedTable, roo
     Rerunning with the same cells appends nothing.
 
     `root` is the folder of this load alone; a rerun replaces its cells and
-    its quarantine. With `resume`, a load that was stopped after its decision
-    keeps it: the result is that of one uninterrupted run, and rows that already
-    reached the store are not appended again. Rejected cells go to the folder
+    its quarantine. With `resume`, a load that was stopped keeps the cells that it has
+    read and its decision: the result is that of one uninterrupted run, and rows that
+    already reached the store are not appended again. Rejected cells go to the folder
     `quarantine`, by default one below `root`."""
     cells_path = f"{root}/cells"
     first_path = f"{cells_path}/_inserted"  # within the cells, so that new cells drop it
     resumed = resume and finished(spark, first_path)
     if not resumed:
-        cells.write.mode("overwrite").parquet(cells_path)
+        if not (resume and finished(spark, cells_path)):
+            cells.write.mode("overwrite").parquet(cells_path)
         found = spark.read.parquet(cells_path)
         target = store.read(partitions_of(found.where(F.col("outcome") == C.OK)))
         first_arrivals(found, target, order).withColumn("_row", F.monotonically_increasing_id()).write.mode("overwrite").parquet(first_path)
@@ -301,28 +302,49 @@ def hourly_window_load_from(spark: SparkSession, folder: str, now: datetime | No
                               f"{root}/loads/window-{now:%Y%m%d%H}-{hours}", now, hours)
 
 
+#: A month that a back-fill has finished: its latest fetch at that time, and its counts.
+_FINISHED = ("year int, month int, fetched_at timestamp_ntz, "
+             "counts array<struct<variable: string, inserted: bigint, duplicate: bigint, rejected: bigint>>")
+
+
+def finished_months(spark: SparkSession, root: str) -> DataFrame:
+    """The record of back-filled months; a month that was fetched again later may have several rows."""
+    try:
+        return spark.read.schema(_FINISHED).parquet(f"{root}/finished_months")
+    except Exception as e:
+        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+            raise
+        return spark.createDataFrame([], _FINISHED)
+
+
 def year_backfill(spark: SparkSession, pages: DataFrame, stations: DataFrame, store: VersionedTable,
                   root: str, from_year: int = 2010, to_year: int = 2026) -> DataFrame:
-    """Back-fill every month of the range in one global arrival order.
+    """Back-fill every month of the range that is not finished yet, in one global arrival order.
 
-    A run is named by its range and the latest fetch. Stopped and started again
-    with the same `root`, it keeps a finished decision and returns the full summary
-    of one uninterrupted run; pages fetched since start a new run. The months done are recorded in
-    `<root>/finished_months`.
+    The months done are added to the record `<root>/finished_months`. A later run skips them,
+    whatever its range, until one of their pages is fetched again. A run is named by its range and
+    the latest fetch: stopped and started again with the same `root`, it keeps the cells
+    and the decision that it had. Returns the counts of each month of the range when it was last loaded.
     """
-    grid = [(y, m) for y in range(from_year, to_year + 1) for m in range(1, 13)]
-    sel = pages_of_months(pages, month_frame(spark, grid))
-    run = f"{root}/loads/years-{from_year}-{to_year}-{latest_fetch(pages):%Y%m%d%H%M%S%f}"
-    res = load_cells(spark, PG.page_cells(sel, stations), store, run, resume=True)
-    rejected = F.col("total") - F.col("inserted") - F.col("duplicate")
-    per_page = res.counts(["page_id"], [INSERTED, DUPLICATE]).withColumn("rejected", rejected)
-    pk = PG.page_keys(sel).where("valid").select("page_id", "year", "month", "variable")
-    summary = (pk.join(per_page, "page_id", "left").groupBy("year", "month", "variable")
-               .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
-                      for c in ("inserted", "duplicate", "rejected")]))
-    summary.write.mode("overwrite").parquet(f"{run}/summary")
-    pk.select("year", "month").distinct().write.mode("overwrite").parquet(f"{root}/finished_months")
-    return spark.read.parquet(f"{run}/summary")
+    grid = month_frame(spark, [(y, m) for y in range(from_year, to_year + 1) for m in range(1, 13)])
+    month = ["year", "month"]
+    fetched = pages.select(*PG.key_columns(F.col("url")), "fetched_at").join(F.broadcast(grid), month, "left_semi").groupBy(*month).agg(
+        F.max("fetched_at").alias("fetched_at"))
+    unfinished = fetched.join(finished_months(spark, root), [*month, "fetched_at"], "left_anti").collect()  # at most the months of the range
+    if unfinished:
+        sel = pages_of_months(pages, month_frame(spark, [(r.year, r.month) for r in unfinished]))
+        run = f"{root}/loads/years-{from_year}-{to_year}-{latest_fetch(pages):%Y%m%d%H%M%S%f}"
+        res = load_cells(spark, PG.page_cells(sel, stations), store, run, resume=True)
+        rejected = F.col("total") - F.col("inserted") - F.col("duplicate")
+        per_page = res.counts(["page_id"], [INSERTED, DUPLICATE]).withColumn("rejected", rejected)
+        pk = PG.page_keys(sel).where("valid").select("page_id", *month, "variable")
+        names = ["inserted", "duplicate", "rejected"]
+        counts = pk.join(per_page, "page_id", "left").groupBy(*month, "variable").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in names])
+        counts = counts.groupBy(*month).agg(F.collect_list(F.struct("variable", *names)).alias("counts"))  # a row for each variable
+        done = spark.createDataFrame(unfinished, fetched.schema).join(counts, month, "left")
+        done.select(*month, "fetched_at", "counts").coalesce(1).write.mode("append").parquet(f"{root}/finished_months")
+    last = finished_months(spark, root).join(F.broadcast(grid), month, "left_semi").groupBy(*month).agg(F.max_by("counts", "fetched_at").alias("counts"))
+    return last.select(*month, F.inline("counts"))
 
 
 def year_backfill_from(spark: SparkSession, folder: str, from_year: int = 2010, to_year: int = 2026,

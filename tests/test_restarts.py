@@ -57,6 +57,36 @@ def test_repeated_loads_add_nothing(spark, parts, scratch):
     assert first[0] == again[0] > 0 and first[3] == again[3] > 0
 
 
+def test_backfill_skips_finished_months(spark, odd, scratch, monkeypatch):
+    whole = load.year_backfill_from(spark, odd)
+    expected = sorted(map(tuple, whole.collect()))
+    years = sorted({r[0] for r in expected})
+    assert len(years) > 2
+    # A run over the first years, then one over all that is stopped before its decision, and its restart.
+    load.year_backfill_from(spark, odd, years[0], years[1], root=scratch)
+    parsed, decide = [], load.first_arrivals
+    parse = load.PG.page_cells
+
+    def counted(pages, stations):
+        parsed.append({r[0] for r in load.PG.page_keys(pages).select("year").distinct().collect()})
+        return parse(pages, stations)
+
+    def stopped(*args):
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(load.PG, "page_cells", counted)
+    monkeypatch.setattr(load, "first_arrivals", stopped)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        load.year_backfill_from(spark, odd, root=scratch)
+    monkeypatch.setattr(load, "first_arrivals", decide)
+    assert sorted(map(tuple, load.year_backfill_from(spark, odd, root=scratch).collect())) == expected
+    assert not set(years[:2]) & (parsed[0] | parsed[1])
+    assert sorted(map(tuple, load.year_backfill_from(spark, odd, root=scratch).collect())) == expected
+    assert len(parsed) == 2  # the last run had nothing to load
+    store = observation_store(spark, f"{scratch}/measurements", base=TB.measurements(spark, odd))
+    assert PS.added_rows(store).count() == sum(r[3] for r in expected)
+
+
 def test_filters_do_not_repeat_the_parser(spark, odd):
     cells = load.all_cells(spark, odd).where("fecha > timestamp_ntz'2020-01-01' and time_outcome is null")
     plan = cells._jdf.queryExecution().optimizedPlan().toString()
