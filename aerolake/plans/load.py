@@ -29,7 +29,7 @@ from aerolake.functions import cells as C
 from aerolake.functions.timeparse import floor_hours_between
 from aerolake.operators.ids import IdCounter
 from aerolake.operators.params import ts
-from aerolake.session import finished, run_folder, staged
+from aerolake.session import finished, run_folder, staged, temporary_tables
 from aerolake.sources import pages as PG
 from aerolake.sources import tables as TB
 from aerolake.sources.store import VersionedTable, observation_store, partitions_of
@@ -125,22 +125,23 @@ def load_cells(spark: SparkSession, cells: DataFrame, store: VersionedTable, roo
     read and its decision: the result is that of one uninterrupted run, and rows that
     already reached the store are not appended again. Rejected cells go to the folder
     `quarantine`, by default one below `root`."""
-    cells_path = f"{root}/cells"
-    first_path = f"{cells_path}/_inserted"  # within the cells, so that new cells drop it
-    resumed = resume and finished(spark, first_path)
-    if not resumed:
-        if not (resume and finished(spark, cells_path)):
-            cells.write.mode("overwrite").parquet(cells_path)
+    with temporary_tables(spark):
+        cells_path = f"{root}/cells"
+        first_path = f"{cells_path}/_inserted"  # within the cells, so that new cells drop it
+        resumed = resume and finished(spark, first_path)
+        if not resumed:
+            if not (resume and finished(spark, cells_path)):
+                cells.write.mode("overwrite").parquet(cells_path)
+            found = spark.read.parquet(cells_path)
+            target = store.read(partitions_of(found.where(F.col("outcome") == C.OK)))
+            first_arrivals(found, target, order).withColumn("_row", F.monotonically_increasing_id()).write.mode("overwrite").parquet(first_path)
         found = spark.read.parquet(cells_path)
-        target = store.read(partitions_of(found.where(F.col("outcome") == C.OK)))
-        first_arrivals(found, target, order).withColumn("_row", F.monotonically_increasing_id()).write.mode("overwrite").parquet(first_path)
-    found = spark.read.parquet(cells_path)
-    inserted = _with_ids(spark.read.parquet(first_path), store, f"{first_path}/_first_ids", root)
-    missing = inserted
-    if resumed:
-        missing = mark_stored(inserted, store.read(partitions_of(inserted))).where(~F.col("stored"))
-    store.append(missing)
-    found.where(F.col("outcome") != C.OK).write.mode("overwrite").partitionBy("outcome").parquet(quarantine or f"{root}/quarantine")
+        inserted = _with_ids(spark.read.parquet(first_path), store, f"{first_path}/_first_ids", root)
+        missing = inserted
+        if resumed:
+            missing = mark_stored(inserted, store.read(partitions_of(inserted))).where(~F.col("stored"))
+        store.append(missing)
+        found.where(F.col("outcome") != C.OK).write.mode("overwrite").partitionBy("outcome").parquet(quarantine or f"{root}/quarantine")
     return LoadResult(found, inserted, position)
 
 
@@ -184,11 +185,12 @@ def _load_all(spark: SparkSession, folder: str, job: str, root: str | None = Non
 def missing_from_store(spark: SparkSession, folder: str, variables: list[str] | None = None) -> DataFrame:
     """What a load of every saved page would add to the store: KEY and val. Nothing is added."""
     cells = all_cells(spark, folder, variables).where(F.col("outcome") == C.OK)
-    found = staged(cells.select(*KEY, *ARRIVAL, "val", "outcome"), "loadable-cells")
     obs = TB.measurements(spark, folder)
     if variables is not None:
         obs = obs.where(F.col("variable").isin(variables))
-    return staged(first_arrivals(found, obs).select(*KEY, "val"), "missing-from-store")
+    with temporary_tables(spark):
+        found = staged(cells.select(*KEY, *ARRIVAL, "val", "outcome"), "loadable-cells")
+        return staged(first_arrivals(found, obs).select(*KEY, "val"), "missing-from-store", result=True)
 
 
 def known_measurements(spark: SparkSession, folder: str, variables: list[str]) -> DataFrame:

@@ -11,11 +11,17 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+#: The folders to remove of each open `temporary_tables` block, outermost first.
+_BLOCKS: ContextVar[tuple[list[str], ...]] = ContextVar("temporary_tables", default=())
+
 
 def build_session(master: str | None = None, app: str = "aerolake",
                   shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
@@ -74,13 +80,37 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/aerolake/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def staged(df: DataFrame, job: str) -> DataFrame:
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `staged` writes within this block once the block ends.
+
+    Write or collect the block's results inside it: a DataFrame that still reads such a
+    table fails afterwards. Jobs that run over and over, above all streams,
+    would otherwise leave tables behind with every run.
+    """
+    made: list[str] = []
+    token = _BLOCKS.set((*_BLOCKS.get(), made))
+    try:
+        yield
+    finally:
+        _BLOCKS.reset(token)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def staged(df: DataFrame, job: str, result: bool = False) -> DataFrame:
     """Write df below the shared folder and read it back.
 
     Later steps start from the written files, so a lost executor never makes
     them repeat the work behind df, and a table used twice is computed once.
+    The table stays until the surrounding `temporary_tables` block ends, if there is one;
+    as the `result` of that block, until the next outer one ends.
     """
     path = run_folder(df.sparkSession, job)
+    blocks = _BLOCKS.get()[:-1] if result else _BLOCKS.get()
+    if blocks:
+        blocks[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
