@@ -6,7 +6,9 @@ and written as canonical JSON (sorted keys, no blanks). All of it is DataFrame
 operations. A row is a call, never a whole conversation, so one very long
 conversation is spread like many short ones.
 
-An argument uses another call's result by the text `$call:<identifier>`.
+An argument uses another call's result by the text `$call:<identifier>`. Most
+conversations use only results of earlier turns. There the turns are a valid order
+already, however long a chain of calls is; only the others are put in order by levels.
 """
 
 from __future__ import annotations
@@ -41,6 +43,16 @@ def call_levels(needs: DataFrame) -> DataFrame:
     return waiting.select(*KEY, F.lit(0).alias("level")).limit(0) if settled is None else settled
 
 
+def needs_out_of_turn(needs: DataFrame) -> DataFrame:
+    """The needs of conversations in which some call does not come after all that it needs, by turn and then identifier.
+
+    needs: conv_id, call_id, turn, needed, needed_turn. Returns conv_id, call_id, needed.
+    """
+    place = lambda turn, call: F.struct(F.col(turn).alias("turn"), F.col(call).alias("call_id"))
+    unordered = needs.where(place("needed_turn", "needed") >= place("turn", "call_id")).select("conv_id").distinct()
+    return needs.join(unordered, "conv_id", "left_semi").select(*KEY, "needed")
+
+
 def _kind(value: Column) -> Column:
     """JSON schema type of a variant."""
     name = F.schema_of_variant(value)
@@ -69,7 +81,8 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame)
 
     calls: conv_id, turn, call_id, tool, arguments (JSON text). results: conv_id,
     turn, call_id, content. schemas: tool, parameter, type, required. Sorting a
-    conversation by (level, turn, call_id) puts every call after those it needs.
+    conversation by (level, turn, call_id) puts every call after those it needs. All
+    levels are 0 where turn and call_id alone do so.
 
     `record` is the canonical JSON of arguments, id, name and result. Problems name
     missing, unknown and mistyped arguments, unknown tools, calls without a result,
@@ -83,10 +96,10 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame)
     tools = (schemas.where("tool is not null and parameter is not null").groupBy("tool")
              .agg(F.collect_set(F.struct("parameter", "type", F.coalesce("required", F.lit(False)).alias("required"))).alias("parameters")))
     uses = F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$call:([^"]+)"'), 1))
-    needs = calls.select(*KEY, F.explode(uses).alias("needed"))
-    there = calls.select("conv_id", F.col("call_id").alias("needed"))
+    needs = calls.select(*KEY, "turn", F.explode(uses).alias("needed"))
+    there = calls.select("conv_id", F.col("call_id").alias("needed"), F.col("turn").alias("needed_turn"))
     unknown = needs.join(there, ["conv_id", "needed"], "left_anti").groupBy(*KEY).agg(F.count("*").alias("unknown_references"))
-    levels = call_levels(needs.join(there, ["conv_id", "needed"], "left_semi").select(*KEY, "needed")).withColumn("needs_others", F.lit(True))
+    levels = call_levels(needs_out_of_turn(needs.join(there, ["conv_id", "needed"]))).withColumn("needs_others", F.lit(True))
     linked = (calls.join(levels, KEY, "left").join(unknown, KEY, "left").join(results, KEY, "full").join(tools, "tool", "left")
               .withColumn("parsed", F.try_parse_json("arguments")))
     level = F.when(F.col("needs_others").isNull(), 0).otherwise(F.col("level"))
