@@ -1,6 +1,7 @@
 """Page parsing against an independent Python parser, on pages built here
 (all page contents are made up for the test) and on the saved pages."""
 
+import hashlib
 import html.parser
 import re
 from datetime import datetime, timedelta
@@ -141,3 +142,17 @@ def test_saved_pages_match_python_parser(spark, sf01):
         exp += [(e[0], e[1], e[2], e[3], e[6], e[8]) for e in brute_cells(r.page_id, bytes(r.body), ids)]
     assert got_set == sorted(exp)
     assert len(exp) > 1000
+
+
+def test_pages_of_one_row_group_are_dealt_to_every_task(spark, tmp_path):
+    # One row group in a file of several splits; the bodies are made up for the test.
+    rows = [(i, f"https://h.example/q.php?parametro=o3&qmes={i % 2 + 1}", datetime(2024, 3, 1), hashlib.sha256(b"%d" % i).digest()) for i in range(400)]
+    schema = "page_id bigint, url string, fetched_at timestamp_ntz, body binary"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "pages"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        held = PG.spread(spark.read.parquet(str(tmp_path / "pages"))).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(held) >= 4 and sum(r["count"] for r in held) == 400
+    assert max(r["count"] for r in held) < 200
