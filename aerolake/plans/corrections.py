@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions import cells as C
-from aerolake.plans.load import ARRIVAL, KEY, all_cells
+from aerolake.plans.load import ARRIVAL, KEY, all_cells, mark_stored
 from aerolake.session import run_folder, staged
 from aerolake.sources import tables as TB
 from aerolake.sources.store import VersionedTable, observation_store, partitions_of
@@ -41,7 +41,9 @@ def correct_store(store: VersionedTable, cells: DataFrame) -> DataFrame:
     page_id. A second run finds nothing to correct. A run that is stopped before its
     commit leaves the store and its history as they were.
     """
-    published = staged(published_values(cells), "published-values")
+    # Cells of keys that the store lacks correct nothing; they drop out before the last cell of each key is looked for.
+    loadable = cells.where((F.col("outcome") == C.OK) & F.col("id_est").isNotNull()).select(*KEY, *ARRIVAL, "val", "outcome")
+    published = staged(published_values(mark_stored(loadable, store.read()).where("stored")), "published-values")
     outdated = staged(outdated_rows(store.read(partitions_of(published)), published), "outdated-rows")
     corrected = outdated.groupBy(*KEY).agg(F.first("new_val").alias("new_val"), F.count(F.lit(1)).alias("n_rows"), F.first("page_id").alias("page_id"))
 

@@ -84,3 +84,16 @@ def test_corrected_store_holds_every_published_value(spark, odd, scratch):
     assert store.read().count() == store.base.count()
     assert corrections.correct_from_pages(spark, odd, scratch).count() == 0
     assert store.history(corrections.REPLACED).select(*corrections.KEY).distinct().count() == first
+
+
+def test_only_stored_keys_are_compared(store, cells, monkeypatch):
+    written, stage = {}, corrections.staged
+
+    def counted(df, job):
+        written[job] = stage(df, job)
+        return written[job]
+
+    monkeypatch.setattr(corrections, "staged", counted)
+    assert sorted(map(tuple, corrections.correct_store(store, cells).collect())) == EXPECTED
+    keys = {(r.variable, r.fecha, r.id_est) for r in written["published-values"].collect()}
+    assert keys == {("cont_co", T[0], "A"), ("cont_co", T[1], "A"), ("cont_co", T[2], "B"), ("cont_co", T[3], "B"), ("cont_co", T[9], "A")}
