@@ -156,3 +156,14 @@ def test_pages_of_one_row_group_are_dealt_to_every_task(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(held) >= 4 and sum(r["count"] for r in held) == 400
     assert max(r["count"] for r in held) < 200
+
+
+def test_plain_and_unusual_tags_read_alike(spark):
+    rows = [["t"], ["Fecha", "Hora", "A", "B"]] + [["01-02-2020", str(h), f"{h}.5", "nr" if h % 2 else " "] for h in range(1, 25)]
+    plain = "<table>" + "".join("<tr>" + "".join(f"<td>{c}</td>" for c in r) + "</tr>\n" for r in rows) + "</table>"
+    unusual = [plain.replace("<td>", "<TD class=x>"), plain.replace("<td>24</td>", "<th>24</th>"), plain.replace("<tr>", "<tr >"), plain.replace("</tr>", "</TR >"),
+               plain.replace("<td>24</td>", "<td >24</td>"), plain.replace("<td>3.5</td><td>nr</td>", "<td>3.5</td><td>nr</td><td>more</td>"), plain.replace("</tr>\n", "</tr><tdx>\n")]
+    saved = [(n, "http://h.example/?parametro=o3&anio=2020&qmes=2", datetime(2020, 3, 1), body.encode()) for n, body in enumerate([plain, *unusual])]
+    grids = PG.page_grids(spark.createDataFrame(saved, "page_id long, url string, fetched_at timestamp_ntz, body binary")).drop("page_id").collect()
+    assert len(grids) == len(saved) and all(g == grids[0] for g in grids)
+    assert grids[0].header == ["Fecha", "Hora", "A", "B"] and len(grids[0].row_fechas) == 24
