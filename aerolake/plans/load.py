@@ -19,9 +19,13 @@ the store before the comparison.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -400,34 +404,80 @@ def previous_month_from(spark: SparkSession, folder: str) -> DataFrame:
     return previous_month(TB.hourly_pages(spark, folder))
 
 
+#: Hours that a task compares at once in all fetches of a series; few, so that a month that is fetched all the time still fits.
+HOURS_AT_ONCE = 720
+
+
+def fetched_hours(cells: DataFrame) -> DataFrame:
+    """Cells packed for a shuffle: a row for each page, series and block of HOURS_AT_ONCE hours.
+
+    Columns: variable, id_est, block, fetched_at, page_id, and for each cell its hour within the block,
+    whether it was not recorded, and the value if it has one. `fecha` of the cells is a whole hour.
+    """
+    keys, packed = ["variable", "id_est", "block", "fetched_at", "page_id"], ["hours", "empty", "vals"]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = dict(zip(batch.schema.names, batch.columns))
+            block, hours = np.divmod(columns["hours"].to_numpy(), HOURS_AT_ONCE)
+            columns |= {"block": pa.array(block.astype(np.int32)), "hours": pa.array(hours.astype(np.int16))}
+            new = np.arange(len(batch)) == 0
+            for name in keys:
+                codes = columns[name].dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
+                new[1:] |= codes[1:] != codes[:-1]
+            starts = np.flatnonzero(new)
+            ends = pa.array(np.append(starts, len(batch)), pa.int32())
+            yield pa.RecordBatch.from_arrays([*(columns[k].take(pa.array(starts)) for k in keys),
+                                              *(pa.ListArray.from_arrays(ends, columns[c]) for c in packed)], [*keys, *packed])
+
+    c = cells.where(F.col("variable").isNotNull() & F.col("fecha").isNotNull()).select(
+        "variable", "id_est", "fetched_at", "page_id", hour_number(F.col("fecha")).alias("hours"), (F.col("outcome") == C.NOT_RECORDED).alias("empty"),
+        F.when(F.col("outcome") == C.OK, F.col("val")).alias("vals"))
+    return c.mapInArrow(pack, "variable string, id_est string, block int, fetched_at timestamp_ntz, page_id long, "
+                              "hours array<short>, empty array<boolean>, vals array<float>")
+
+
 def refetch_revisions(cells: DataFrame) -> DataFrame:
     """How repeated fetches of a month changed each (variable, fecha, station).
 
-    Rows of a page collapse first. All further steps are aggregates with a few numbers for each key,
-    so that a month that is fetched all the time makes no key heavy: distinct values are
-    counted only where the least differs from the greatest.
+    The cells travel once, packed by page and series. Then all fetches of some hours of a series are
+    compared together, in the order of their arrival.
     """
-    c = cells.where(F.col("variable").isNotNull() & F.col("fecha").isNotNull())
-    value = F.when(F.col("outcome") == C.OK, F.col("val"))
-    per_page = staged(c.groupBy(*KEY, "page_id", "fetched_at").agg(
-        F.min(value).alias("least"), F.max(value).alias("most"),
-        F.max(F.col("outcome") == C.NOT_RECORDED).alias("empty")), "fetches")
-    at = F.struct("fetched_at", "page_id")
-    g = per_page.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n_fetches"), F.min(F.when(F.col("least").isNotNull(), at)).alias("first_ok"),
-        F.min("least").alias("least"), F.max("most").alias("most")).where("n_fetches >= 2")
-    g = staged(g.select([F.col(k).alias(f"_{k}") for k in KEY] + ["n_fetches", "first_ok", "least", "most"]), "fetched-keys")
-    same = (F.col("variable") == F.col("_variable")) & (F.col("fecha") == F.col("_fecha")) & F.col("id_est").eqNullSafe(F.col("_id_est"))
-    before = per_page.where("empty").join(g.select(*[f"_{k}" for k in KEY], "first_ok"), same).where(
-        F.col("first_ok").isNull() | (at < F.col("first_ok"))).groupBy(*KEY).agg(F.count(F.lit(1)).alias("before"))
-    changed = c.where(F.col("outcome") == C.OK).join(g.where("least <> most").select(*[f"_{k}" for k in KEY]), same)
-    values = changed.select(*KEY, "val").distinct().groupBy(*KEY).agg(F.count(F.lit(1)).alias("values"))
-    counts = before.withColumn("values", F.lit(0)).unionByName(values.select(*KEY, F.lit(0).alias("before"), "values"))
-    counts = counts.groupBy(*KEY).agg(F.sum("before").alias("before"), F.sum("values").alias("values"))
-    n_values = F.when(F.col("values") > 0, F.col("values")).otherwise(F.col("least").isNotNull().cast("int"))
-    return g.join(counts, same, "left").select(
-        *[F.col(f"_{k}").alias(k) for k in KEY], F.col("n_fetches").cast("bigint"), F.col("first_ok.fetched_at").alias("first_value_at"),
-        F.coalesce("before", F.lit(0)).cast("bigint").alias("n_not_recorded_before"), n_values.cast("bigint").alias("n_values"))
+    names = ["variable", "fecha", "id_est", "n_fetches", "first_value_at", "n_not_recorded_before", "n_values"]
+
+    def compare(key: tuple, fetches: pa.Table) -> pa.Table:
+        variable, id_est, block = key
+        fetches = fetches.sort_by([("fetched_at", "ascending"), ("page_id", "ascending")]).combine_chunks()
+        page_id, fetched_at = fetches["page_id"].to_numpy(), fetches["fetched_at"].cast(pa.int64()).to_numpy()
+        page = np.repeat(np.cumsum(np.diff(page_id, prepend=page_id[:1]) != 0), pc.list_value_length(fetches["hours"]).to_numpy())
+        hours, empty, vals = (pc.list_flatten(fetches[c]) for c in ("hours", "empty", "vals"))
+        at = np.argsort(hours.to_numpy(), kind="stable")  # by hour, then by arrival
+        hour, page, empty = hours.to_numpy()[at], page[at], empty.to_numpy()[at]
+        valued = vals.is_valid().to_numpy()[at]
+        bits = (pc.fill_null(vals, 0).to_numpy()[at] + np.float32(0)).view(np.int32)  # equal for equal values, also for -0 and NaN
+
+        new_hour = np.diff(hour, prepend=-1) != 0
+        fetch = np.flatnonzero(new_hour | (np.diff(page, prepend=-1) != 0))  # the first cell of each page and hour
+        first = np.flatnonzero(new_hour[fetch])  # the first fetch of each hour
+        n_fetches = np.diff(first, append=len(fetch))
+        never = page.max() + 1
+        first_page = np.minimum.reduceat(np.where(valued, page, never), fetch[first])
+        before = np.logical_or.reduceat(empty, fetch) & (page[fetch] < np.repeat(first_page, n_fetches))
+
+        number = (np.cumsum(new_hour) - 1)[valued]
+        distinct = np.unique(number.astype(np.int64) << 32 | bits[valued].view(np.uint32))
+        n_values = np.bincount(distinct >> 32, minlength=len(first))
+        arrived = np.append(fetched_at[np.flatnonzero(np.diff(page_id, prepend=page_id[0] - 1) != 0)], 0)[first_page]
+        again = n_fetches >= 2
+        n = int(again.sum())
+        time = pa.timestamp("us")
+        fecha = (hour[fetch[first]].astype(np.int64) + block.as_py() * HOURS_AT_ONCE) * 3_600_000_000
+        return pa.table([pa.array([variable.as_py()] * n, pa.string()), pa.array(fecha[again]).cast(time), pa.array([id_est.as_py()] * n, pa.string()),
+                         pa.array(n_fetches[again].astype(np.int64)), pa.array(arrived[again], mask=(first_page == never)[again]).cast(time),
+                         pa.array(np.add.reduceat(before.astype(np.int64), first)[again]), pa.array(n_values[again].astype(np.int64))], names)
+
+    return fetched_hours(cells).groupBy("variable", "id_est", "block").applyInArrow(
+        compare, "variable string, fecha timestamp_ntz, id_est string, n_fetches long, first_value_at timestamp_ntz, n_not_recorded_before long, n_values long")
 
 
 def refetch_revisions_from(spark: SparkSession, folder: str) -> DataFrame:

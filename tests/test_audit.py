@@ -52,5 +52,16 @@ def test_refetches_equal_plain_python(spark):
     assert got == {"A": (4, T[2], 1, 1), "B": (2, None, 2, 0), "C": (3, T[0], 0, 3), None: (3, T[3], 1, 1)}
 
 
+def test_a_fetched_month_is_compared_in_few_packed_rows(spark):
+    # Three fetches, made up for this test, of a month at two stations.
+    hours = spark.range(720).selectExpr("timestampadd(HOUR, id, TIMESTAMP_NTZ'2020-01-01 00:00:00') AS fecha")
+    fetches = spark.createDataFrame([(p, s) for p in (1, 2, 3) for s in "AB"], "page_id long, id_est string").coalesce(1).crossJoin(hours)
+    cells = fetches.selectExpr("*", "'cont_co' AS variable", "timestampadd(DAY, page_id, TIMESTAMP_NTZ'2020-02-01 00:00:00') AS fetched_at",
+                               "if(page_id = 1, 'not_recorded', 'ok') AS outcome", "if(page_id > 1, float(page_id), null) AS val")
+    assert load.fetched_hours(cells).count() <= 24
+    got = load.refetch_revisions(cells).drop("fecha").distinct().collect()
+    assert sorted(map(tuple, got)) == [("cont_co", s, 3, datetime(2020, 2, 3), 1, 2) for s in "AB"]
+
+
 def test_parts_of_the_landing_zone_are_read(spark, odd):
     assert load.missing_from_store(spark, odd).join(TB.measurements(spark, odd), load.KEY, "left_semi").count() == 0
