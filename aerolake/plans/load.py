@@ -19,7 +19,7 @@ the store before the comparison.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -37,6 +37,7 @@ from aerolake.session import finished, run_folder, staged, temporary_tables
 from aerolake.sources import pages as PG
 from aerolake.sources import tables as TB
 from aerolake.sources.store import VersionedTable, observation_store, partitions_of
+from aerolake.sources.pages import EPOCH, HOURS_AT_ONCE
 from aerolake.sources.tables import bounded_broadcast
 
 KEY = ["variable", "fecha", "id_est"]
@@ -46,7 +47,6 @@ DUPLICATE = "duplicate"
 OUTCOMES = [INSERTED, DUPLICATE, "not_recorded", "bad_date", "bad_hour", "bad_value", "unknown_station",
             "unknown_variable"]
 
-EPOCH = datetime(1970, 1, 1)
 #: Hours in a word of a bitmap, and words in a bitmap (almost a year).
 WORD, WORDS = 64, 128
 
@@ -77,15 +77,85 @@ def mark_stored(rows: DataFrame, obs: DataFrame) -> DataFrame:
     return found.withColumn("stored", F.coalesce(bit == 1, F.lit(False))).drop("_hour", "block", "hours")
 
 
-def first_arrivals(cells: DataFrame, target: DataFrame, order: list[str] = ARRIVAL) -> DataFrame:
+def first_arrivals(cells: DataFrame, target: DataFrame | None, order: list[str] = ARRIVAL) -> DataFrame:
     """The cells to insert: of every key that the target store lacks, the first ok cell in the given order.
 
-    Returns KEY, the columns of `order`, and val.
+    Cells of whole pages can come packed, as `page_series` gives them. Returns KEY, the columns of `order`, and val.
     """
+    if "hours" in cells.columns:
+        return first_fetches(cells, target)
     loadable = cells.where(F.col("outcome") == C.OK).select(*KEY, *order, "val")
     return first_per_key(mark_stored(loadable, target).where(~F.col("stored")), order)
 
 
+#: Rows that a task hands over at once.
+ROWS_AT_ONCE = 100_000
+
+
+def first_fetches(series: DataFrame, target: DataFrame | None = None) -> DataFrame:
+    """Of every key that the target lacks, the first cell to arrive: KEY, ARRIVAL and val.
+
+    The cells travel packed. Each task reads its series in the order of arrival, the stored hours first, and only keeps
+    in mind which hours are taken: a month can be fetched any number of times.
+    """
+    keys, packed = ["variable", "id_est", "block"], ["fetched_at", "page_id", "col_no", "rows", "hours", "vals"]
+    names = ["variable", "fecha", "id_est", "fetched_at", "page_id", "row_no", "col_no", "val"]
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, taken = None, np.zeros(HOURS_AT_ONCE, bool)
+        for batch in batches:
+            if not len(batch):
+                continue
+            column = dict(zip(batch.schema.names, batch.columns))
+            new = np.arange(len(batch)) == 0
+            for name in keys:
+                codes = column[name].dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
+                new[1:] |= codes[1:] != codes[:-1]
+            series_no = np.cumsum(new) - 1
+            row = np.repeat(np.arange(len(batch)), pc.list_value_length(column["hours"]).to_numpy())
+            hour = column["hours"].flatten().to_numpy()
+            none = len(row)
+            first = np.full((series_no[-1] + 1) * HOURS_AT_ONCE, none)  # the first cell of each hour
+            np.minimum.at(first, series_no[row] * HOURS_AT_ONCE + hour, np.arange(none))
+            first = first.reshape(-1, HOURS_AT_ONCE)
+            if last == [column[k][0].as_py() for k in keys]:
+                first[0, taken] = none
+            else:
+                taken = np.zeros(HOURS_AT_ONCE, bool)
+            taken = (first[-1] < none) | (taken if len(first) == 1 else False)
+            last = [column[k][-1].as_py() for k in keys]
+            found = first[first < none]
+            found = found[column["page_id"].is_valid().to_numpy(False)[row[found]]]
+            # Stored hours have neither rows nor values: their cells are counted apart.
+            fetched = np.cumsum(column["page_id"].is_valid().to_numpy(False)[row]) - 1
+            block = column["block"].to_numpy().astype(np.int64)
+            row_no, vals = column["rows"].flatten(), column["vals"].flatten()
+            for start in range(0, len(found), ROWS_AT_ONCE):
+                at = found[start:start + ROWS_AT_ONCE]
+                fecha = pa.array((block[row[at]] * HOURS_AT_ONCE + hour[at]) * 3_600_000_000).cast(pa.timestamp("us"))
+                of_row = {k: column[k].take(pa.array(row[at])) for k in ("variable", "id_est", "fetched_at", "page_id", "col_no")}
+                of_cell = {"fecha": fecha, "row_no": row_no.take(pa.array(fetched[at])), "val": vals.take(pa.array(fetched[at]))}
+                yield pa.RecordBatch.from_arrays([(of_row | of_cell)[n] for n in names], names)
+
+    rows = series.select(*keys, *packed)
+    if target is not None:
+        number = hour_number(F.col("fecha"))
+        whole = F.col("id_est").isNotNull() & (F.timestamp_add("HOUR", number, ts(EPOCH)) == F.col("fecha"))
+        stored = target.where(whole).groupBy("variable", "id_est", F.floor(number / HOURS_AT_ONCE).cast("int").alias("block")).agg(
+            F.collect_set(F.pmod(number, F.lit(HOURS_AT_ONCE)).cast("smallint")).alias("hours"))
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+    arrived = rows.repartition(*keys).sortWithinPartitions(*keys, "fetched_at", "page_id", F.get("rows", F.lit(0)), "col_no")
+    return arrived.mapInArrow(choose, "variable string, fecha timestamp_ntz, id_est string, fetched_at timestamp_ntz, "
+                                      "page_id long, row_no int, col_no int, val float")
+
+
+def partitions_of_series(series: DataFrame) -> list[tuple[str, int]]:
+    """Partitions of the store that packed cells may lie in."""
+    ends = F.array(F.col("block") * HOURS_AT_ONCE, (F.col("block") + 1) * HOURS_AT_ONCE - 1)
+    blocks = series.select("variable", "block").distinct().select("variable", F.explode(ends).alias("hour"))
+    return partitions_of(blocks.select("variable", F.timestamp_add("HOUR", F.col("hour"), ts(EPOCH)).alias("fecha")))
+
+
 def first_per_key(cells: DataFrame, order: list[str]) -> DataFrame:
     """The first cell of every key: KEY, the columns of `order`, and val."""
     return cells.groupBy(*KEY).agg(F.min(F.struct(*order, "val")).alias("first")).select(*KEY, "first.*")
@@ -107,15 +177,43 @@ class LoadResult:
         outcome = F.when(F.col("outcome") == C.OK, ok).otherwise(F.col("outcome"))
         return self.cells.join(first, self.position, "left").withColumn("outcome", outcome).drop("_first")
 
+    def tally(self, keys: list[str]) -> DataFrame:
+        """Numbers of cells (n) by keys and outcome, where all that could be loaded are duplicates."""
+        return self.cells.select(*keys, F.when(F.col("outcome") == C.OK, DUPLICATE).otherwise(F.col("outcome")).alias("outcome"), F.lit(1).alias("n"))
+
     def counts(self, keys: list[str], names: list[str]) -> DataFrame:
         """One row per key group of cells; one count column per outcome (0 when absent) and total.
 
         Loadable cells count as duplicates, and each inserted one turns one of them into an insert: no join is needed."""
-        every = self.cells.select(*keys, F.when(F.col("outcome") == C.OK, DUPLICATE).otherwise(F.col("outcome")).alias("outcome"), F.lit(1).alias("n"))
         turned = self.inserted.select(*keys, F.inline(F.array(F.struct(F.lit(INSERTED).alias("outcome"), F.lit(1).alias("n")),
                                                               F.struct(F.lit(DUPLICATE).alias("outcome"), F.lit(-1).alias("n")))))
         sums = [F.coalesce(F.sum(F.when(F.col("outcome") == o, F.col("n"))), F.lit(0)).cast("bigint").alias(o) for o in names]
-        return every.unionByName(turned).groupBy(*keys).agg(*sums, F.sum("n").cast("bigint").alias("total"))
+        return self.tally(keys).unionByName(turned).groupBy(*keys).agg(*sums, F.sum("n").cast("bigint").alias("total"))
+
+
+@dataclass
+class PageLoadResult(LoadResult):
+    """A load of whole pages: `cells` holds the rejected ones only, `series` those that could be loaded, packed."""
+    series: DataFrame
+
+    def tally(self, keys: list[str]) -> DataFrame:
+        return super().tally(keys).unionByName(self.series.select(*keys, F.lit(DUPLICATE).alias("outcome"), F.size("rows").alias("n")))
+
+    def outcomes(self) -> DataFrame:
+        """Every cell with its final outcome: page_id, row_no, col_no, KEY and outcome.
+
+        The inserted rows of a page's column are bitmaps, so they meet its packed cells.
+        """
+        column = ["page_id", "col_no"]
+        bit = F.expr(f"shiftleft(1L, row_no % {WORD})")
+        words = self.inserted.groupBy(*column, F.floor(F.col("row_no") / WORD).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
+        first = words.groupBy(*column).agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("first"))
+        loaded = self.series.drop("fetched_at", "vals").join(first, column, "left")
+        loaded = loaded.select("*", F.posexplode("rows").alias("at", "row_no")).withColumn("hour", F.get("hours", F.col("at")) + F.col("block") * HOURS_AT_ONCE)
+        inserted = F.getbit(F.element_at("first", F.floor(F.col("row_no") / WORD).cast("int")), F.col("row_no") % WORD) == 1
+        names = ["page_id", "row_no", "col_no", *KEY, "outcome"]
+        return self.cells.select(*names).unionByName(loaded.withColumn("fecha", F.timestamp_add("HOUR", F.col("hour"), ts(EPOCH))).withColumn(
+            "outcome", F.when(inserted, INSERTED).otherwise(DUPLICATE)).select(*names))
 
 
 def load_cells(spark: SparkSession, cells: DataFrame, store: VersionedTable, root: str,
@@ -129,24 +227,47 @@ def load_cells(spark: SparkSession, cells: DataFrame, store: VersionedTable, roo
     read and its decision: the result is that of one uninterrupted run, and rows that
     already reached the store are not appended again. Rejected cells go to the folder
     `quarantine`, by default one below `root`."""
+    def decide(found: DataFrame) -> DataFrame:
+        return first_arrivals(found, store.read(partitions_of(found.where(F.col("outcome") == C.OK))), order)
+
+    found, _, inserted = _load(spark, cells, lambda found: found, decide, store, root, quarantine or f"{root}/quarantine", resume)
+    return LoadResult(found, inserted, position)
+
+
+def load_pages(spark: SparkSession, pages: DataFrame, stations: DataFrame, store: VersionedTable, root: str,
+               quarantine: str | None = None, resume: bool = False) -> PageLoadResult:
+    """Load every cell of some pages, as `load_cells` does. The pages are staged parsed, and their cells compared packed."""
+    quarantine = quarantine or f"{root}/quarantine"
+
+    def decide(found: DataFrame) -> DataFrame:
+        series = PG.page_series(found, stations)
+        return first_arrivals(series, store.read(partitions_of_series(series)))
+
+    found, cells, inserted = _load(spark, PG.packed_pages(pages), lambda found: PG.page_cells(found, stations), decide, store, root, quarantine, resume)
+    rejected = spark.read.schema(cells.schema).parquet(quarantine)
+    return PageLoadResult(rejected, inserted, ARRIVAL[1:], PG.page_series(found, stations))
+
+
+def _load(spark: SparkSession, source: DataFrame, cells_of: Callable[[DataFrame], DataFrame], decide: Callable[[DataFrame], DataFrame],
+          store: VersionedTable, root: str, quarantine: str, resume: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stage the source, append what `decide` chooses from it, quarantine its rejected cells; returns the staged source, its cells and the inserted ones."""
     with temporary_tables(spark):
         cells_path = f"{root}/cells"
         first_path = f"{cells_path}/_inserted"  # within the cells, so that new cells drop it
         resumed = resume and finished(spark, first_path)
+        if not resumed and not (resume and finished(spark, cells_path)):
+            source.write.mode("overwrite").parquet(cells_path)
+        found = spark.read.schema(source.schema).parquet(cells_path)
+        cells = cells_of(found)
         if not resumed:
-            if not (resume and finished(spark, cells_path)):
-                cells.write.mode("overwrite").parquet(cells_path)
-            found = spark.read.parquet(cells_path)
-            target = store.read(partitions_of(found.where(F.col("outcome") == C.OK)))
-            first_arrivals(found, target, order).withColumn("_row", F.monotonically_increasing_id()).write.mode("overwrite").parquet(first_path)
-        found = spark.read.parquet(cells_path)
+            decide(found).withColumn("_row", F.monotonically_increasing_id()).write.mode("overwrite").parquet(first_path)
         inserted = _with_ids(spark.read.parquet(first_path), store, f"{first_path}/_first_ids", root)
         missing = inserted
         if resumed:
             missing = mark_stored(inserted, store.read(partitions_of(inserted))).where(~F.col("stored"))
         store.append(missing)
-        found.where(F.col("outcome") != C.OK).write.mode("overwrite").partitionBy("outcome").parquet(quarantine or f"{root}/quarantine")
-    return LoadResult(found, inserted, position)
+        cells.where(F.col("outcome") != C.OK).write.mode("overwrite").partitionBy("outcome").parquet(quarantine)
+    return found, cells, inserted
 
 
 def _with_ids(rows: DataFrame, store: VersionedTable, record: str, load: str) -> DataFrame:
@@ -172,29 +293,26 @@ def _with_ids(rows: DataFrame, store: VersionedTable, record: str, load: str) ->
     return numbered.withColumn("id", F.col("_first") + F.col("_start") + F.col("_row")).drop("_task", "_start", "_first", "_row")
 
 
-def all_cells(spark: SparkSession, folder: str, variables: list[str] | None = None) -> DataFrame:
-    """Cells of every saved page, or of those of some variables."""
-    pages = TB.hourly_pages(spark, folder)
-    if variables is not None:
-        pages = pages.select("*", *PG.key_columns(F.col("url"))).where(F.col("variable").isin(variables)).select(*pages.columns)
-    return PG.page_cells(pages, TB.stations(spark, folder))
+def all_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of every saved page."""
+    return PG.page_cells(TB.hourly_pages(spark, folder), TB.stations(spark, folder))
 
 
-def _load_all(spark: SparkSession, folder: str, job: str, root: str | None = None) -> LoadResult:
+def _load_all(spark: SparkSession, folder: str, job: str, root: str | None = None) -> PageLoadResult:
     root = root or run_folder(spark, job)
     store = observation_store(spark, f"{root}/measurements", base=TB.measurements(spark, folder))
-    return load_cells(spark, all_cells(spark, folder), store, f"{root}/loads/all")
+    return load_pages(spark, TB.hourly_pages(spark, folder), TB.stations(spark, folder), store, f"{root}/loads/all")
 
 
 def missing_from_store(spark: SparkSession, folder: str, variables: list[str] | None = None) -> DataFrame:
     """What a load of every saved page would add to the store: KEY and val. Nothing is added."""
-    cells = all_cells(spark, folder, variables).where(F.col("outcome") == C.OK)
-    obs = TB.measurements(spark, folder)
+    pages, obs = TB.hourly_pages(spark, folder), TB.measurements(spark, folder)
     if variables is not None:
+        pages = pages.select("*", *PG.key_columns(F.col("url"))).where(F.col("variable").isin(variables)).select(*pages.columns)
         obs = obs.where(F.col("variable").isin(variables))
+    series = PG.page_series(PG.packed_pages(pages), TB.stations(spark, folder))
     with temporary_tables(spark):
-        found = staged(cells.select(*KEY, *ARRIVAL, "val", "outcome"), "loadable-cells")
-        return staged(first_arrivals(found, obs).select(*KEY, "val"), "missing-from-store", result=True)
+        return staged(first_arrivals(series, obs).select(*KEY, "val"), "missing-from-store", result=True)
 
 
 def known_measurements(spark: SparkSession, folder: str, variables: list[str]) -> DataFrame:
@@ -212,7 +330,7 @@ def insert_if_absent_from(spark: SparkSession, folder: str, root: str | None = N
 
 def load_outcomes_from(spark: SparkSession, folder: str) -> DataFrame:
     res = _load_all(spark, folder, "load_outcomes")
-    return res.outcomes().select("page_id", "row_no", "col_no", "variable", "fecha", "id_est", "outcome")
+    return res.outcomes()
 
 
 def load_stats_from(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,7 +365,7 @@ def monthly_page_load(spark: SparkSession, pages: DataFrame, stations: DataFrame
                       root: str, year: int, month: int) -> DataFrame:
     """Load one month of all variables; counts per registry variable with a page."""
     sel = pages_of_months(pages, month_frame(spark, [(year, month)]))
-    res = load_cells(spark, PG.page_cells(sel, stations), store, root)
+    res = load_pages(spark, sel, stations, store, root)
     names = [o for o in OUTCOMES if o != "unknown_variable"]
     counts = res.counts(["variable"], names).where(F.col("variable").isNotNull())
     have = PG.page_keys(sel).where(F.col("variable").isNotNull()).select("variable").distinct()
@@ -340,7 +458,7 @@ def year_backfill(spark: SparkSession, pages: DataFrame, stations: DataFrame, st
     if unfinished:
         sel = pages_of_months(pages, month_frame(spark, [(r.year, r.month) for r in unfinished]))
         run = f"{root}/loads/years-{from_year}-{to_year}-{latest_fetch(pages):%Y%m%d%H%M%S%f}"
-        res = load_cells(spark, PG.page_cells(sel, stations), store, run, resume=True)
+        res = load_pages(spark, sel, stations, store, run, resume=True)
         rejected = F.col("total") - F.col("inserted") - F.col("duplicate")
         per_page = res.counts(["page_id"], [INSERTED, DUPLICATE]).withColumn("rejected", rejected)
         pk = PG.page_keys(sel).where("valid").select("page_id", *month, "variable")
@@ -404,10 +522,6 @@ def previous_month_from(spark: SparkSession, folder: str) -> DataFrame:
     return previous_month(TB.hourly_pages(spark, folder))
 
 
-#: Hours that a task compares at once in all fetches of a series; few, so that a month that is fetched all the time still fits.
-HOURS_AT_ONCE = 720
-
-
 def fetched_hours(cells: DataFrame) -> DataFrame:
     """Cells packed for a shuffle: a row for each page, series and block of HOURS_AT_ONCE hours.
 
