@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.operators.ids import IdCounter
-from aerolake.plans.load import all_cells, load_cells
+from aerolake.plans.load import load_pages
 from aerolake.session import finished, run_folder
 from aerolake.sources import tables as TB
 from aerolake.sources.store import observation_store
@@ -34,7 +34,7 @@ def ingest_landing_zone(spark: SparkSession, folder: str, root: str | None = Non
     run = f"{root}/loads/ingest-{number:06d}"
     # A rejected cell is quarantined once: the folder holds those of the last run over the whole landing zone.
     yearly = load_lines(spark, TB.yearly_lines(spark, folder), TB.stations(spark, folder), store, f"{run}/yearly", resume=True, quarantine=f"{root}/quarantine/yearly")
-    pages = load_cells(spark, all_cells(spark, folder), store, f"{run}/pages", resume=True, quarantine=f"{root}/quarantine/pages")
+    pages = load_pages(spark, TB.hourly_pages(spark, folder), TB.stations(spark, folder), store, f"{run}/pages", resume=True, quarantine=f"{root}/quarantine/pages")
     columns = ["id", "variable", "fecha", "id_est", "val"]
     added = yearly.inserted.select(*columns, F.lit("yearly").alias("source")).unionByName(pages.inserted.select(*columns, F.lit("pages").alias("source")))
     added.groupBy("source", "variable").count().coalesce(1).write.mode("overwrite").parquet(f"{run}/done")
@@ -50,7 +50,7 @@ def store_next_ids(spark: SparkSession, folder: str, root: str | None = None) ->
     store = observation_store(spark, f"{root}/measurements", base=TB.measurements(spark, folder))
     counter = IdCounter(store)
     before = spark.createDataFrame(list(counter.next_ids().items()), "variable string, first_id long")
-    added = load_cells(spark, all_cells(spark, folder), store, f"{root}/loads/all").inserted
+    added = load_pages(spark, TB.hourly_pages(spark, folder), TB.stations(spark, folder), store, f"{root}/loads/all").inserted
     after = counter.reservations().groupBy("variable").agg(F.max("next_id").alias("next_id"))
     counts = added.groupBy("variable").agg(F.count(F.lit(1)).alias("n_added"))
     joined = after.join(before, "variable", "left").join(counts, "variable", "left")
