@@ -23,9 +23,8 @@ from pyspark.sql import types as T
 
 from aerolake.functions.timeparse import month_start
 from aerolake.operators.availability import availability_matrix, in_range
-from aerolake.plans.load import load_cells
+from aerolake.plans.load import load_pages
 from aerolake.session import run_folder, table_path
-from aerolake.sources import pages as PG
 from aerolake.sources import tables as TB
 from aerolake.sources.store import observation_store
 
@@ -62,7 +61,7 @@ class PageStreamLoader:
         log = f"{self.root}/_batches"
         if _committed(self.spark, log, batch_id):
             return
-        res = load_cells(self.spark, PG.page_cells(batch, self.stations), self.store,
+        res = load_pages(self.spark, batch, self.stations, self.store,
                          f"{self.root}/batches/{batch_id}", resume=True)
         if self.availability_root:
             delta = (in_range(res.inserted)
