@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolake.plans.load import ARRIVAL, KEY, all_cells, first_per_key, hour_number, missing_from_store
+from aerolake.plans.load import KEY, first_fetches, first_per_key, hour_number, missing_from_store
 from aerolake.functions import cells as C
 from aerolake.operators.params import ts
 from aerolake.session import run_folder, staged
+from aerolake.sources import pages as PG
 from aerolake.sources import tables as TB
 from aerolake.sources.yearly import LINE, line_cells
 
@@ -37,7 +38,7 @@ def series_gaps(obs: DataFrame, fillable: DataFrame) -> DataFrame:
 def source_values(spark: SparkSession, folder: str) -> DataFrame:
     """The value that each source gives first for a key: source, variable, fecha, id_est, val."""
     stations = TB.stations(spark, folder)
-    pages = first_per_key(all_cells(spark, folder).where(F.col("outcome") == C.OK), ARRIVAL)
+    pages = first_fetches(PG.page_series(PG.packed_pages(TB.hourly_pages(spark, folder)), stations))
     lines = first_per_key(line_cells(TB.yearly_lines(spark, folder), stations).where(F.col("outcome") == C.OK), LINE)
     named = lambda df, name: df.select(F.lit(name).alias("source"), *KEY, "val")
     return named(pages, "pages").unionByName(named(lines, "yearly"))
