@@ -22,7 +22,8 @@ def pollutant_trends(obs: DataFrame) -> DataFrame:
 
     After the monthly means, a group holds one number for each year.
     """
-    values = hourly_values(obs, POLLUTANTS)
+    # All steps group within a series, so the rows travel once.
+    values = hourly_values(obs.repartition("variable", "id_est"), POLLUTANTS)
     means = values.groupBy("variable", "id_est", F.year("fecha").alias("year"), F.month("fecha").alias("month")).agg(
         F.avg(F.col("val").cast("double")).alias("mean"))
     years = means.groupBy("variable", "id_est", "month").agg(F.sort_array(F.collect_list(F.struct("year", "mean"))).alias("years"))

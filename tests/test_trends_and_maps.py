@@ -82,3 +82,8 @@ def test_no_stations_or_no_rows(spark):
     observed = spark.createDataFrame([("A", datetime(2020, 1, 1), 1.0)], "id_est string, fecha timestamp_ntz, val float")
     assert ozone_maps.fill_map(observed, stations.limit(0)).count() == ozone_maps.fill_map(observed.limit(0), stations).count() == 0
     assert trends.pollutant_trends(spark.createDataFrame([], OBS)).count() == 0
+
+
+def test_rows_travel_once_for_trends(spark, measured):
+    plan = trends.pollutant_trends(spark.createDataFrame(measured, OBS))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1, plan
