@@ -36,7 +36,7 @@ from aerolake.operators.params import ts
 from aerolake.session import finished, run_folder, staged, temporary_tables
 from aerolake.sources import pages as PG
 from aerolake.sources import tables as TB
-from aerolake.sources.store import VersionedTable, observation_store, partitions_of
+from aerolake.sources.store import VersionedTable, observation_store, partitions_of, year_of
 from aerolake.sources.pages import EPOCH, HOURS_AT_ONCE
 from aerolake.sources.tables import bounded_broadcast
 
@@ -80,29 +80,42 @@ def mark_stored(rows: DataFrame, obs: DataFrame) -> DataFrame:
 def first_arrivals(cells: DataFrame, target: DataFrame | None, order: list[str] = ARRIVAL) -> DataFrame:
     """The cells to insert: of every key that the target store lacks, the first ok cell in the given order.
 
-    Cells of whole pages can come packed, as `page_series` gives them. Returns KEY, the columns of `order`, and val.
+    Returns KEY, the columns of `order`, and val. Cells of whole pages can come packed, as `page_series` gives them, and then stay packed.
     """
     if "hours" in cells.columns:
-        return first_fetches(cells, target)
+        return first_series(cells, target)
     loadable = cells.where(F.col("outcome") == C.OK).select(*KEY, *order, "val")
     return first_per_key(mark_stored(loadable, target).where(~F.col("stored")), order)
 
 
-#: Rows that a task hands over at once.
-ROWS_AT_ONCE = 100_000
+#: Hours in a word of a block of stored hours; a block holds a whole number of words.
+BLOCK_WORD = 60
+
+
+def unpacked(series: DataFrame, *others: str) -> DataFrame:
+    """The single cells of packed ones: KEY, ARRIVAL, val, and other columns of their series. `id`, if there is one, counts on from cell to cell."""
+    hour = F.col("block").cast("long") * HOURS_AT_ONCE + F.get("hours", F.col("at"))
+    ids = [(F.col("id") + F.col("at")).alias("id")] if "id" in series.columns else []
+    cells = series.select("*", F.posexplode("rows").alias("at", "row_no"))
+    return cells.select("variable", F.timestamp_add("HOUR", hour, ts(EPOCH)).alias("fecha"), "id_est", "fetched_at", "page_id", "row_no", "col_no",
+                        F.get("vals", F.col("at")).alias("val"), *ids, *others)
 
 
 def first_fetches(series: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    """Of every key that the target lacks, the first cell to arrive: KEY, ARRIVAL and val.
+    """Of every key that the target lacks, the first cell to arrive: KEY, ARRIVAL and val."""
+    return unpacked(first_series(series, target))
+
 
-    The cells travel packed. Each task reads its series in the order of arrival, the stored hours first, and only keeps
-    in mind which hours are taken: a month can be fetched any number of times.
+def first_series(series: DataFrame, target: DataFrame | None = None) -> DataFrame:
+    """Packed cells without those whose key the target has or an earlier fetch brought; `_row` numbers the cells that are left.
+
+    Each task reads its series in the order of arrival, the stored hours first, and only keeps in mind which
+    hours are taken: a month can be fetched any number of times. The cells stay packed, so few rows are handed on.
     """
     keys, packed = ["variable", "id_est", "block"], ["fetched_at", "page_id", "col_no", "rows", "hours", "vals"]
-    names = ["variable", "fecha", "id_est", "fetched_at", "page_id", "row_no", "col_no", "val"]
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, taken = None, np.zeros(HOURS_AT_ONCE, bool)
+        last, taken, before = None, np.zeros(HOURS_AT_ONCE, bool), 0
         for batch in batches:
             if not len(batch):
                 continue
@@ -116,7 +129,8 @@ def first_fetches(series: DataFrame, target: DataFrame | None = None) -> DataFra
             hour = column["hours"].flatten().to_numpy()
             none = len(row)
             first = np.full((series_no[-1] + 1) * HOURS_AT_ONCE, none)  # the first cell of each hour
-            np.minimum.at(first, series_no[row] * HOURS_AT_ONCE + hour, np.arange(none))
+            cell = series_no[row] * HOURS_AT_ONCE + hour
+            first[cell[::-1]] = np.arange(none)[::-1]
             first = first.reshape(-1, HOURS_AT_ONCE)
             if last == [column[k][0].as_py() for k in keys]:
                 first[0, taken] = none
@@ -124,29 +138,39 @@ def first_fetches(series: DataFrame, target: DataFrame | None = None) -> DataFra
                 taken = np.zeros(HOURS_AT_ONCE, bool)
             taken = (first[-1] < none) | (taken if len(first) == 1 else False)
             last = [column[k][-1].as_py() for k in keys]
-            found = first[first < none]
-            found = found[column["page_id"].is_valid().to_numpy(False)[row[found]]]
-            # Stored hours have neither rows nor values: their cells are counted apart.
-            fetched = np.cumsum(column["page_id"].is_valid().to_numpy(False)[row]) - 1
-            block = column["block"].to_numpy().astype(np.int64)
-            row_no, vals = column["rows"].flatten(), column["vals"].flatten()
-            for start in range(0, len(found), ROWS_AT_ONCE):
-                at = found[start:start + ROWS_AT_ONCE]
-                fecha = pa.array((block[row[at]] * HOURS_AT_ONCE + hour[at]) * 3_600_000_000).cast(pa.timestamp("us"))
-                of_row = {k: column[k].take(pa.array(row[at])) for k in ("variable", "id_est", "fetched_at", "page_id", "col_no")}
-                of_cell = {"fecha": fecha, "row_no": row_no.take(pa.array(fetched[at])), "val": vals.take(pa.array(fetched[at]))}
-                yield pa.RecordBatch.from_arrays([(of_row | of_cell)[n] for n in names], names)
+            fetched = column["page_id"].is_valid().to_numpy(False)
+            found = np.zeros(none, bool)
+            found[first[first < none]] = True
+            found &= fetched[row]
+            sizes = np.bincount(row[found], minlength=len(batch))
+            some = np.flatnonzero(sizes)
+            ends = np.append(0, np.cumsum(sizes[some]))
+            # Stored hours have neither rows nor values: only fetched cells are counted there.
+            of_fetch = pa.array(found[fetched[row]])
+            cells = [column["rows"].flatten().filter(of_fetch), column["hours"].flatten().filter(pa.array(found)), column["vals"].flatten().filter(of_fetch)]
+            yield pa.RecordBatch.from_arrays(
+                [*(column[k].take(pa.array(some)) for k in [*keys, *packed[:3]]),
+                 *(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), c) for c in cells), pa.array(before + ends[:-1])], [*keys, *packed, "_row"])
+            before += int(ends[-1])
 
     rows = series.select(*keys, *packed)
     if target is not None:
         number = hour_number(F.col("fecha"))
         whole = F.col("id_est").isNotNull() & (F.timestamp_add("HOUR", number, ts(EPOCH)) == F.col("fecha"))
-        stored = target.where(whole).groupBy("variable", "id_est", F.floor(number / HOURS_AT_ONCE).cast("int").alias("block")).agg(
-            F.collect_set(F.pmod(number, F.lit(HOURS_AT_ONCE)).cast("smallint")).alias("hours"))
+        bits = F.bit_or(F.expr("shiftleft(1L, at)")).alias("bits")
+        words = target.where(whole).select("variable", "id_est", F.floor(number / BLOCK_WORD).alias("word"), F.pmod(number, F.lit(BLOCK_WORD)).cast("int").alias("at"))
+        words = words.groupBy("variable", "id_est", "word").agg(bits)
+        per_block = HOURS_AT_ONCE // BLOCK_WORD
+        start = F.pmod("word", F.lit(per_block)) * BLOCK_WORD
+        taken = F.filter(F.sequence(F.lit(0), F.lit(BLOCK_WORD - 1)), lambda at: F.getbit("bits", at) == 1)
+        stored = words.select("variable", "id_est", F.floor(F.col("word") / per_block).cast("int").alias("block"),
+                              F.transform(taken, lambda at: (at + start).cast("smallint")).alias("hours"))
         rows = rows.unionByName(stored, allowMissingColumns=True)
     arrived = rows.repartition(*keys).sortWithinPartitions(*keys, "fetched_at", "page_id", F.get("rows", F.lit(0)), "col_no")
-    return arrived.mapInArrow(choose, "variable string, fecha timestamp_ntz, id_est string, fetched_at timestamp_ntz, "
-                                      "page_id long, row_no int, col_no int, val float")
+    chosen = arrived.mapInArrow(choose, "variable string, id_est string, block int, fetched_at timestamp_ntz, page_id long, col_no int, "
+                                        "rows array<int>, hours array<smallint>, vals array<float>, _row long")
+    # As `monotonically_increasing_id` does: the task in the upper bits.
+    return chosen.withColumn("_row", F.shiftleft(F.spark_partition_id().cast("long"), 33) + F.col("_row"))
 
 
 def partitions_of_series(series: DataFrame) -> list[tuple[str, int]]:
@@ -181,20 +205,28 @@ class LoadResult:
         """Numbers of cells (n) by keys and outcome, where all that could be loaded are duplicates."""
         return self.cells.select(*keys, F.when(F.col("outcome") == C.OK, DUPLICATE).otherwise(F.col("outcome")).alias("outcome"), F.lit(1).alias("n"))
 
+    def inserted_tally(self, keys: list[str]) -> DataFrame:
+        """Numbers of inserted cells (n) by keys."""
+        return self.inserted.select(*keys, F.lit(1).alias("n"))
+
     def counts(self, keys: list[str], names: list[str]) -> DataFrame:
         """One row per key group of cells; one count column per outcome (0 when absent) and total.
 
         Loadable cells count as duplicates, and each inserted one turns one of them into an insert: no join is needed."""
-        turned = self.inserted.select(*keys, F.inline(F.array(F.struct(F.lit(INSERTED).alias("outcome"), F.lit(1).alias("n")),
-                                                              F.struct(F.lit(DUPLICATE).alias("outcome"), F.lit(-1).alias("n")))))
+        turned = self.inserted_tally(keys).select(*keys, F.inline(F.array(F.struct(F.lit(INSERTED).alias("outcome"), F.col("n")),
+                                                                          F.struct(F.lit(DUPLICATE).alias("outcome"), (-F.col("n")).alias("n")))))
         sums = [F.coalesce(F.sum(F.when(F.col("outcome") == o, F.col("n"))), F.lit(0)).cast("bigint").alias(o) for o in names]
         return self.tally(keys).unionByName(turned).groupBy(*keys).agg(*sums, F.sum("n").cast("bigint").alias("total"))
 
 
 @dataclass
 class PageLoadResult(LoadResult):
-    """A load of whole pages: `cells` holds the rejected ones only, `series` those that could be loaded, packed."""
+    """A load of whole pages: `cells` holds the rejected ones only, `series` those that could be loaded and `first` the inserted ones, both packed."""
     series: DataFrame
+    first: DataFrame
+
+    def inserted_tally(self, keys: list[str]) -> DataFrame:
+        return self.first.select(*keys, F.size("rows").alias("n"))
 
     def tally(self, keys: list[str]) -> DataFrame:
         return super().tally(keys).unionByName(self.series.select(*keys, F.lit(DUPLICATE).alias("outcome"), F.size("rows").alias("n")))
@@ -230,7 +262,7 @@ def load_cells(spark: SparkSession, cells: DataFrame, store: VersionedTable, roo
     def decide(found: DataFrame) -> DataFrame:
         return first_arrivals(found, store.read(partitions_of(found.where(F.col("outcome") == C.OK))), order)
 
-    found, _, inserted = _load(spark, cells, lambda found: found, decide, store, root, quarantine or f"{root}/quarantine", resume)
+    found, _, _, inserted = _load(spark, cells, lambda found: found, decide, store, root, quarantine or f"{root}/quarantine", resume)
     return LoadResult(found, inserted, position)
 
 
@@ -241,16 +273,20 @@ def load_pages(spark: SparkSession, pages: DataFrame, stations: DataFrame, store
 
     def decide(found: DataFrame) -> DataFrame:
         series = PG.page_series(found, stations)
-        return first_arrivals(series, store.read(partitions_of_series(series)))
+        blocks = found.where(F.col("variable").isNotNull()).select("variable", F.explode(F.array_distinct("series.block")).alias("block"))
+        return first_arrivals(series, store.read(partitions_of_series(blocks)))
 
-    found, cells, inserted = _load(spark, PG.packed_pages(pages), lambda found: PG.page_cells(found, stations), decide, store, root, quarantine, resume)
+    found, cells, first, inserted = _load(spark, PG.packed_pages(pages), lambda found: PG.page_cells(found, stations), decide, store, root, quarantine, resume)
     rejected = spark.read.schema(cells.schema).parquet(quarantine)
-    return PageLoadResult(rejected, inserted, ARRIVAL[1:], PG.page_series(found, stations))
+    return PageLoadResult(rejected, inserted, ARRIVAL[1:], PG.page_series(found, stations), first)
 
 
 def _load(spark: SparkSession, source: DataFrame, cells_of: Callable[[DataFrame], DataFrame], decide: Callable[[DataFrame], DataFrame],
-          store: VersionedTable, root: str, quarantine: str, resume: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Stage the source, append what `decide` chooses from it, quarantine its rejected cells; returns the staged source, its cells and the inserted ones."""
+          store: VersionedTable, root: str, quarantine: str, resume: bool) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Stage the source, append what `decide` chooses from it, quarantine its rejected cells.
+
+    Returns the staged source, its cells, what was chosen as it was staged (perhaps packed), and the inserted cells.
+    """
     with temporary_tables(spark):
         cells_path = f"{root}/cells"
         first_path = f"{cells_path}/_inserted"  # within the cells, so that new cells drop it
@@ -260,18 +296,29 @@ def _load(spark: SparkSession, source: DataFrame, cells_of: Callable[[DataFrame]
         found = spark.read.schema(source.schema).parquet(cells_path)
         cells = cells_of(found)
         if not resumed:
-            decide(found).withColumn("_row", F.monotonically_increasing_id()).write.mode("overwrite").parquet(first_path)
-        inserted = _with_ids(spark.read.parquet(first_path), store, f"{first_path}/_first_ids", root)
-        missing = inserted
+            chosen = decide(found)
+            numbered = chosen if "_row" in chosen.columns else chosen.withColumn("_row", F.monotonically_increasing_id())
+            numbered.write.mode("overwrite").parquet(first_path)
+        first = _with_ids(spark.read.parquet(first_path), store, f"{first_path}/_first_ids", root)
+        packed = "hours" in first.columns
+        inserted = unpacked(first) if packed else first
         if resumed:
-            missing = mark_stored(inserted, store.read(partitions_of(inserted))).where(~F.col("stored"))
-        store.append(missing)
+            store.append(mark_stored(inserted, store.read(partitions_of(inserted))).where(~F.col("stored")))
+        elif packed:
+            # Packed cells are brought together and sorted by partition, which is far less work than for single ones.
+            start = F.timestamp_add("HOUR", F.col("block").cast("long") * HOURS_AT_ONCE, ts(EPOCH))
+            near = first.withColumn("year", year_of(start)).hint("rebalance", F.col("variable"), F.col("year"))
+            store.append(unpacked(near.sortWithinPartitions("variable", "year", "id_est", "block"), "year"))
+        else:
+            store.append(inserted)
         cells.where(F.col("outcome") != C.OK).write.mode("overwrite").partitionBy("outcome").parquet(quarantine)
-    return found, cells, inserted
+    return found, cells, first, inserted
 
 
 def _with_ids(rows: DataFrame, store: VersionedTable, record: str, load: str) -> DataFrame:
-    """Give every row an id of its variable. `_row` numbers the rows of each task that wrote them.
+    """Give every row an id of its variable; packed cells get the id of the first one, from which the others count on.
+
+    `_row` numbers the cells of each task that wrote them.
 
     The tasks' rows follow each other in a block of ids, the same for all variables.
     The first ids are written to `record`, inside the written rows: a load that goes on finds its block there.
@@ -279,7 +326,8 @@ def _with_ids(rows: DataFrame, store: VersionedTable, record: str, load: str) ->
     spark = rows.sparkSession
     # The row number has the task in its upper bits and the place within the task in the lower 33.
     task = F.shiftright("_row", 33).cast("int")
-    tasks = rows.groupBy(task.alias("_task")).agg(F.min("_row").alias("first"), F.max("_row").alias("last")).orderBy("_task").collect()
+    last = F.col("_row") + F.size("hours") - 1 if "hours" in rows.columns else F.col("_row")
+    tasks = rows.groupBy(task.alias("_task")).agg(F.min("_row").alias("first"), F.max(last).alias("last")).orderBy("_task").collect()
     starts, size = [], 0
     for number, first, last in tasks:
         starts.append((number, size - first))
@@ -312,7 +360,7 @@ def missing_from_store(spark: SparkSession, folder: str, variables: list[str] |
         obs = obs.where(F.col("variable").isin(variables))
     series = PG.page_series(PG.packed_pages(pages), TB.stations(spark, folder))
     with temporary_tables(spark):
-        return staged(first_arrivals(series, obs).select(*KEY, "val"), "missing-from-store", result=True)
+        return unpacked(staged(first_arrivals(series, obs), "missing-from-store", result=True)).select(*KEY, "val")
 
 
 def known_measurements(spark: SparkSession, folder: str, variables: list[str]) -> DataFrame:

@@ -192,6 +192,7 @@ class VersionedTable:
 
     # -- writes -------------------------------------------------------------
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
+        gathered = "year" in self.partition_by and "year" in df.columns
         if self.schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         if "year" in self.partition_by:
@@ -199,12 +200,16 @@ class VersionedTable:
         if self.partition_by:
             # Rebalancing brings small partitions together and splits large ones,
             # so files are few, and no task writes a whole large partition.
-            df.hint("rebalance", *[F.col(c) for c in self.partition_by]).write.mode(mode).partitionBy(*self.partition_by).parquet(path)
+            even = df if gathered else df.hint("rebalance", *[F.col(c) for c in self.partition_by])
+            even.write.mode(mode).partitionBy(*self.partition_by).parquet(path)
         else:
             df.write.mode(mode).parquet(path)
 
     def append(self, df: DataFrame) -> None:
-        """Add rows to the current version (files appear at job commit)."""
+        """Add rows to the current version (files appear at job commit).
+
+        Observations that have the column `year` are taken to lie together by partition already, and are not shuffled.
+        """
         self._write(df, f"{self.root}/{self.versions()[-1].folder}", "append")
 
     def replace(self, df: DataFrame) -> DataFrame:

@@ -57,3 +57,15 @@ def test_hours_stay_taken_between_batches(spark):
     finally:
         spark.conf.set(size, before)
     assert sorted(map(tuple, found)) == sorted([(0, 1, 0.0), *((n, 2 + n, float(n)) for n in range(20))])
+
+
+def test_first_cells_stay_packed(spark):
+    """The choice hands on a row for each fetch that brings something, not for each cell, and numbers the cells without gaps in a task."""
+    fetches = [("cont_otres", "AAA", 0, datetime(2020, 1, 1 + n), n, 2, list(range(1, 501)), list(range(n, n + 500)), [float(n)] * 500) for n in range(3)]
+    series = spark.createDataFrame(fetches, "variable string, id_est string, block int, fetched_at timestamp_ntz, page_id long, col_no int, "
+                                            "rows array<int>, hours array<smallint>, vals array<float>")
+    stored = spark.createDataFrame([(1, datetime(1970, 1, 1, 5), 1.0, "AAA", "cont_otres"), (2, datetime(1970, 1, 21, 21), 1.0, "AAA", "cont_otres")], OBS_SCHEMA)
+    found = load.first_series(series, stored).orderBy("page_id").collect()
+    assert [(r.page_id, len(r.rows)) for r in found] == [(0, 499), (1, 1)]  # hour 501 is stored
+    assert found[1]._row - found[0]._row == 499
+    assert (found[0].hours, found[1].rows, found[1].vals) == ([h for h in range(500) if h != 5], [500], [1.0])
